@@ -17,4 +17,12 @@ Modules:
   statistics and scoring.
 """
 
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
 __version__ = "0.1.0"
+
+# Functions of this package that run inside Python tasks (scoring, training)
+# travel with the task by value, so executors need no installed copy.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

@@ -27,6 +27,15 @@ def with_grid_shape(cells: DataFrame, domains: DataFrame) -> DataFrame:
                                                  F.col("n_lon").alias("_w"))), "domain")
 
 
+def _lookup(field: str, fill: Column | None):
+    """Element function for ``transform``: the value of ``field`` at a
+    position of the packed map ``_m`` (``fill`` when absent or null)."""
+    def at(p: Column) -> Column:
+        v = F.element_at(F.col("_m"), p)[field].cast("float")
+        return v if fill is None else F.coalesce(v, fill)
+    return at
+
+
 def gather_frames(cells: DataFrame, key: list[str],
                   outputs: dict[str, tuple[list[str], Column | None]]) -> DataFrame:
     """One row per ``key``: ``h``, ``w``, ``cells`` (sorted flat positions
@@ -47,27 +56,27 @@ def gather_frames(cells: DataFrame, key: list[str],
     for name, (channels, fill) in outputs.items():
         arrays = []
         for c in channels:
-            def at(p, c=c):
-                v = F.element_at(F.col("_m"), p)["v"][c].cast("float")
-                return v if fill is None else F.coalesce(v, fill)
-            arrays.append(F.transform(positions, at))
+            arrays.append(F.transform(positions, _lookup(c, fill)))
         cols[name] = F.concat(*arrays) if len(arrays) > 1 else arrays[0]
     return packed.withColumns(cols).drop("_m")
 
 
-def training_frames(t: GridTables, std_cells: DataFrame) -> DataFrame:
+def training_frames(t: GridTables, std_cells: DataFrame, with_raw: bool = False) -> DataFrame:
     """Model-ready samples: standardised inputs ``x`` (absent or null as 0,
     the training mean) and raw targets ``target`` (absent or null as null
-    elements), plus the positions present as ``cells``."""
-    frames = gather_frames(
-        with_grid_shape(std_cells, t.grid_domains), SAMPLE_KEY + ["split"],
-        {"x": (list(X_CHANNELS), F.lit(0.0).cast("float")),
-         "target": (list(TARGET_CHANNELS), None)})
+    elements), plus the positions present as ``cells``. ``with_raw`` adds
+    ``raw``, the unstandardised u10 and v10 inputs with nulls kept."""
+    outputs = {"x": (list(X_CHANNELS), F.lit(0.0).cast("float")),
+               "target": (list(TARGET_CHANNELS), None)}
+    if with_raw:
+        outputs["raw"] = (["u10_in", "v10_in"], None)
+    frames = gather_frames(with_grid_shape(std_cells, t.grid_domains),
+                           SAMPLE_KEY + ["split"], outputs)
     steps = sample_keys(t).select(*SAMPLE_KEY, "step")
     return frames.join(steps, SAMPLE_KEY).select(
         "member", "domain", "year", "split", "valid_time", "step",
         F.col("h").cast("int").alias("h"), F.col("w").cast("int").alias("w"),
-        "x", "target", "cells")
+        "x", "target", *(["raw"] if with_raw else []), "cells")
 
 
 def channel_at(array_col: str | Column, channel: int | Column, pos: Column,

@@ -166,7 +166,8 @@ def reach(spec: dict) -> int:
 def score_arrays(frames: DataFrame, spec: dict, weights: dict[str, np.ndarray],
                  keep: list[str], data_col: str = "x", h_col: str = "h", w_col: str = "w",
                  cells_col: str = "cells", channels: int = 3,
-                 out_names: tuple[str, ...] = ("u10_pred", "v10_pred")) -> DataFrame:
+                 out_names: tuple[str, ...] = ("u10_pred", "v10_pred"),
+                 forward: Callable | None = None) -> DataFrame:
     """Score every frame and return, per frame, ``keep`` columns, the
     positions ``cells`` and one array per output channel aligned with them.
 
@@ -175,7 +176,7 @@ def score_arrays(frames: DataFrame, spec: dict, weights: dict[str, np.ndarray],
     """
     spark = frames.sparkSession
     bc = spark.sparkContext.broadcast((spec, weights))
-    forward = forward_for(spec)
+    forward = forward or forward_for(spec)
     in_schema = frames.select(*keep).schema
     out_schema = T.StructType(
         list(in_schema.fields)

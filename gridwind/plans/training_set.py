@@ -47,9 +47,11 @@ def apply_saved_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return cells.where(F.col("split").isin("val", "test"))
 
 
-def training_frames(t: GridTables, stats: DataFrame | None = None) -> DataFrame:
+def training_frames(t: GridTables, stats: DataFrame | None = None,
+                    with_raw: bool = False) -> DataFrame:
     """Model-ready frames of every usable sample (with ``cells``)."""
-    return FR.training_frames(t, SC.standardized_cells(t, stats))
+    keep = ["u10_in", "v10_in"] if with_raw else []
+    return FR.training_frames(t, SC.standardized_cells(t, stats, keep=keep), with_raw)
 
 
 def build_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
