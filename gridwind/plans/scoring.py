@@ -267,9 +267,13 @@ def _prediction_cells_with_inputs(t: GridTables, frames: DataFrame) -> DataFrame
 
 def _write_grids(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """One output folder per partition key, rows by time, latitude
-    descending, then longitude; reruns replace the partitions they write."""
+    descending, then longitude; reruns replace the partitions they write.
+
+    Range partitioning on the folder key and time lets a large folder be
+    written by several tasks as consecutive time ranges."""
     order = ["valid_time", F.col("latitude").desc(), "longitude"]
-    (df.repartition(*partition_by).sortWithinPartitions(*partition_by, *order)
+    (df.repartitionByRange(*partition_by, "valid_time")
+     .sortWithinPartitions(*partition_by, *order)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
 
