@@ -245,9 +245,12 @@ def compare_fields(spark: SparkSession, data_dir: str) -> DataFrame:
                             "pred_scaled": _scaled(F.col("pred_v10"))})
 
 
-def _prediction_cells_with_inputs(t: GridTables, frames: DataFrame) -> DataFrame:
-    """Scored cells plus the standardised inputs (nulls as 0) of the frame."""
-    spec, weights = N.load_checkpoint(t, RESIDUAL_MODEL)
+def _prediction_cells_with_inputs(t: GridTables, frames: DataFrame, spec: dict | None = None,
+                                  weights: dict | None = None) -> DataFrame:
+    """Scored cells plus the standardised inputs (nulls as 0) of the frame,
+    with the stored residual checkpoint unless ``spec`` and ``weights`` are given."""
+    if spec is None:
+        spec, weights = N.load_checkpoint(t, RESIDUAL_MODEL)
     keep = [*SAMPLE_KEY, "split", "h", "w", "target", "x"]
     scored = N.score_arrays(frames, spec, weights, keep=keep)
     rows = scored.select(*keep, F.explode(F.arrays_zip("cells", "u10_pred", "v10_pred"))
@@ -278,14 +281,14 @@ def _write_grids(df: DataFrame, path: str, partition_by: list[str]) -> None:
      .partitionBy(*partition_by).parquet(path))
 
 
-def predict_first_test_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+def first_test_batch_outputs(t: GridTables, out: str, spec: dict | None = None,
+                             weights: dict | None = None) -> DataFrame:
     """Score each domain's first test batch and write the standardised input,
-    target and prediction grids, each row with its own time and position."""
-    t = GridTables(spark, data_dir)
+    target and prediction grids under ``out``, one output per member, domain
+    and year; every row keeps its own time and position."""
     pick = bounded_broadcast(first_batch_keys(t).select(*SAMPLE_KEY), 16 * t.n_files)
     frames = training_frames(t).join(pick, SAMPLE_KEY, "left_semi")
-    out = job_dir(spark, "predict_first_test_batch", data_dir)
-    cells = with_coordinates(_prediction_cells_with_inputs(t, frames), t).select(
+    cells = with_coordinates(_prediction_cells_with_inputs(t, frames, spec, weights), t).select(
         "domain", "year", "member", "valid_time", "latitude", "longitude", "u10_std",
         "v10_std", "land_mask_std", "u10_target", "v10_target", "u10_pred",
         "v10_pred").checkpoint()
@@ -297,6 +300,13 @@ def predict_first_test_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return cells
 
 
+def predict_first_test_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored residual checkpoint on each domain's first test batch,
+    written as input, target and prediction grids (evaluation mode)."""
+    t = GridTables(spark, data_dir)
+    return first_test_batch_outputs(t, job_dir(spark, "predict_first_test_batch", data_dir))
+
+
 def export_grids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write test inputs (standardised), targets and predictions as labelled
     grids, one output per role, member, domain and year, and read them back."""
