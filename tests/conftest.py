@@ -1,4 +1,5 @@
 import os
+import tempfile
 
 import pytest
 
@@ -6,15 +7,18 @@ from gridwind.session import build_session
 
 
 def data_root() -> str:
-    root = os.environ.get("TEST_DATA_DIR")
-    if not root:
-        pytest.skip("TEST_DATA_DIR is not set")
-    return root
+    """Folder holding the sf0.001, sf0.01 and sf0.1 table folders."""
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
 def spark():
-    s = build_session("local[4]", "gridwind-tests", shuffle_partitions=8)
+    # Tests get a work folder of their own, so streaming checkpoints and job
+    # outputs of one run never leak into the next.
+    work = tempfile.mkdtemp(prefix="gridwind-test-")
+    s = build_session("local[*]", "gridwind-tests", shuffle_partitions=8,
+                      extra={"spark.checkpoint.dir": work,
+                             "spark.ui.showConsoleProgress": "false"})
     s.sparkContext.setLogLevel("ERROR")
     yield s
 
@@ -27,3 +31,12 @@ def sf_small():
 @pytest.fixture(scope="session")
 def sf_mid():
     return os.path.join(data_root(), "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_dir():
+    """Small copy of the tables with nulls, repeated rows and repeated keys."""
+    path = os.path.join(data_root(), "odd")
+    if not os.path.isdir(path):
+        pytest.skip("no odd-rows tables next to the scale folders")
+    return path
