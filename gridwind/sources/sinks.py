@@ -27,4 +27,8 @@ def replace_partitions(df: DataFrame, path: str, partition_by: list[str],
 def read_back(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a written table with the columns, order and types it was written with."""
     df = spark.read.parquet(path)
-    return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+    have = {f.name: f.dataType.simpleString() for f in df.schema.fields}
+    return df.select(*[
+        df[f.name] if have[f.name] == f.dataType.simpleString()
+        else df[f.name].cast(f.dataType).alias(f.name)
+        for f in schema.fields])
