@@ -159,3 +159,53 @@ def tiles(frames: DataFrame, core: int, halo: int, keep: list[str],
         + (p % F.col("w") - F.col("wx0"))))
     return t.select(*keep, "h", "w", "y0", "x0", "ch", "cw", "wy0", "wx0", "wh", "ww",
                     data.alias("data"), to_window.alias("core_cells"))
+
+
+def tiles_from_cells(cells: DataFrame, key: list[str],
+                     outputs: dict[str, tuple[list[str], Column | None]],
+                     core: int, halo: int) -> DataFrame:
+    """Tiles built directly from cells, without whole-frame rows.
+
+    Every cell is sent to each tile whose window (core widened by ``halo``,
+    clipped at the grid edge) holds it, then one aggregate per (sample,
+    tile) packs the window: one array per entry of ``outputs`` (cell columns
+    stacked channel-major, and the fill for absent or null values, or None
+    to keep them null), as ``gather_frames`` does for whole frames. The
+    geometry columns are those of ``tiles``; ``core_cells`` lists the window
+    positions of the cells inside the core. ``cells`` needs ``y``, ``x``,
+    ``_h`` and ``_w``. Cells are partitioned by sample, so the aggregate
+    needs no further shuffle, and no row ever holds more than one window.
+    """
+    y, x, h, w = F.col("y"), F.col("x"), F.col("_h"), F.col("_w")
+
+    def tile_range(v: Column, n: Column) -> Column:
+        lo = F.greatest(F.lit(0), F.floor((v - halo) / core).cast("int"))
+        hi = F.least(F.ceil(n / core).cast("int") - 1, F.floor((v + halo) / core).cast("int"))
+        return F.sequence(lo, hi)
+
+    sent = (cells.withColumn("_ty", F.explode(tile_range(y, h)))
+            .withColumn("_tx", F.explode(tile_range(x, w))))
+    y0, x0 = F.col("_ty") * core, F.col("_tx") * core
+    ch, cw = F.least(F.lit(core), h - y0), F.least(F.lit(core), w - x0)
+    wy0, wx0 = F.greatest(F.lit(0), y0 - halo), F.greatest(F.lit(0), x0 - halo)
+    wh = F.least(h, y0 + ch + halo) - wy0
+    ww = F.least(w, x0 + cw + halo) - wx0
+    sent = sent.withColumns({"y0": y0, "x0": x0, "ch": ch, "cw": cw, "wy0": wy0, "wx0": wx0,
+                             "wh": wh, "ww": ww})
+    in_core = ((y >= F.col("y0")) & (y < F.col("y0") + F.col("ch"))
+               & (x >= F.col("x0")) & (x < F.col("x0") + F.col("cw")))
+    local = (y - F.col("wy0")) * F.col("ww") + (x - F.col("wx0"))
+    value_cols = sorted({c for cols, _ in outputs.values() for c in cols})
+    packed = sent.groupBy(*key, "y0", "x0").agg(
+        F.map_from_entries(F.collect_list(F.struct(
+            local.alias("p"), F.struct(*value_cols).alias("v")))).alias("_m"),
+        F.sort_array(F.collect_list(F.when(in_core, local))).alias("core_cells"),
+        *[F.first(c).alias(c) for c in ("ch", "cw", "wy0", "wx0", "wh", "ww")],
+        F.first("_h").alias("h"), F.first("_w").alias("w"))
+    positions = F.sequence(F.lit(0), F.col("wh") * F.col("ww") - 1)
+    arrays = {}
+    for name, (channels, fill) in outputs.items():
+        parts = [F.transform(positions, _lookup(c, fill)) for c in channels]
+        arrays[name] = F.concat(*parts) if len(parts) > 1 else parts[0]
+    return packed.select(*key, "h", "w", "y0", "x0", "ch", "cw", "wy0", "wx0", "wh", "ww",
+                         *[a.alias(n) for n, a in arrays.items()], "core_cells")

@@ -88,8 +88,11 @@ def unpack_frames(spark: SparkSession, data_dir: str) -> DataFrame:
 def tile_frames(spark: SparkSession, data_dir: str, core: int = TILE_CORE,
                 halo: int = TILE_HALO) -> DataFrame:
     """Model-ready input frames cut into cores with a halo, clipped at the edge."""
+    from ..operators.scaling import standardized_cells
     t = GridTables(spark, data_dir)
-    tiled = FR.tiles(training_frames(t), core, halo, keep=CELL_KEY)
+    cells = FR.with_grid_shape(standardized_cells(t), t.grid_domains)
+    tiled = FR.tiles_from_cells(
+        cells, CELL_KEY, {"data": (list(FR.X_CHANNELS), F.lit(0.0).cast("float"))}, core, halo)
     return tiled.select(*CELL_KEY, "y0", "x0", "ch", "cw", "wy0", "wx0", "wh", "ww", "data")
 
 

@@ -22,11 +22,15 @@ from ..operators.pairing import SAMPLE_KEY
 from ..session import job_dir
 from ..sources import sinks
 from ..sources.tables import GridTables
+from ..operators.scaling import standardized_cells
 from .training_set import first_batch_keys, training_frames
 
 RESIDUAL_MODEL = "resnet_s"
 MULTISCALE_MODEL = "multiscale_s"
 TILE_CORE = 16
+# Core size of the tiles every scoring job uses: grids up to this many rows
+# and columns are one tile (their whole frame); larger grids are cut.
+SCORING_CORE = 64
 # Range mapped onto [0, 1] when fields are compared side by side (m/s).
 COMPARE_RANGE = (-10.0, 10.0)
 
@@ -37,29 +41,53 @@ def _sq(a: Column, b: Column) -> Column:
 
 
 def scored_cells(t: GridTables, model: str, splits: tuple[str, ...] | None = None,
-                 with_raw: bool = False, frames: DataFrame | None = None) -> DataFrame:
-    """Per present cell of the selected samples: key, split, y, x,
-    predictions, targets (and raw inputs with ``with_raw``)."""
-    spec, weights = N.load_checkpoint(t, model)
-    if frames is None:
-        frames = training_frames(t, with_raw=with_raw)
-        if splits:
-            frames = frames.where(F.col("split").isin(*splits))
-    extra = ["raw"] if with_raw else []
-    keep = [*SAMPLE_KEY, "split", "h", "w", "target", *extra]
-    scored = N.score_arrays(frames, spec, weights, keep=keep)
+                 with_raw: bool = False, samples: DataFrame | None = None,
+                 with_inputs: bool = False, spec: dict | None = None,
+                 weights: dict | None = None, core: int = SCORING_CORE) -> DataFrame:
+    """Per cell of the selected samples: key, split, y, x, predictions and
+    targets; with ``with_raw`` the raw inputs, with ``with_inputs`` the
+    standardised inputs the network saw (nulls as 0).
+
+    Samples are scored tile by tile: cores of ``core`` cells widened by the
+    network's reach, packed straight from the cells. A grid no larger than
+    one core is a single tile, identical to its whole frame; larger grids
+    never become one row. ``samples`` (sample keys) narrows the samples; the
+    stored checkpoint ``model`` is used unless ``spec`` and ``weights`` are
+    given.
+    """
+    if spec is None:
+        spec, weights = N.load_checkpoint(t, model)
+    cells = standardized_cells(t, keep=["u10_in", "v10_in"] if with_raw else [])
+    if splits:
+        cells = cells.where(F.col("split").isin(*splits))
+    if samples is not None:
+        cells = cells.join(samples, SAMPLE_KEY, "left_semi")
+    outputs = {"data": (list(FR.X_CHANNELS), F.lit(0.0).cast("float")),
+               "target": (list(FR.TARGET_CHANNELS), None)}
+    if with_raw:
+        outputs["raw"] = (["u10_in", "v10_in"], None)
+    tiled = FR.tiles_from_cells(FR.with_grid_shape(cells, t.grid_domains),
+                                [*SAMPLE_KEY, "split"], outputs, core, N.reach(spec))
+    carried = [n for n in outputs if n != "data"] + (["data"] if with_inputs else [])
+    keep = [*SAMPLE_KEY, "split", "wy0", "wx0", "wh", "ww", *carried]
+    scored = N.score_arrays(tiled, spec, weights, keep=keep, data_col="data", h_col="wh",
+                            w_col="ww", cells_col="core_cells")
     z = F.explode(F.arrays_zip("cells", "u10_pred", "v10_pred")).alias("_z")
     rows = scored.select(*keep, z)
     p = F.col("_z.cells")
-    hw = F.col("h") * F.col("w")
+    n = F.col("wh") * F.col("ww")
     cols = [*SAMPLE_KEY, "split",
-            (p / F.col("w")).cast("int").alias("y"), (p % F.col("w")).cast("int").alias("x"),
+            (F.col("wy0") + (p / F.col("ww")).cast("int")).alias("y"),
+            (F.col("wx0") + p % F.col("ww")).alias("x"),
             F.col("_z.u10_pred").alias("u10_pred"), F.col("_z.v10_pred").alias("v10_pred"),
-            FR.channel_at("target", 0, p, hw).alias("u10_target"),
-            FR.channel_at("target", 1, p, hw).alias("v10_target")]
+            FR.channel_at("target", 0, p, n).alias("u10_target"),
+            FR.channel_at("target", 1, p, n).alias("v10_target")]
     if with_raw:
-        cols += [FR.channel_at("raw", 0, p, hw).alias("u10_in"),
-                 FR.channel_at("raw", 1, p, hw).alias("v10_in")]
+        cols += [FR.channel_at("raw", 0, p, n).alias("u10_in"),
+                 FR.channel_at("raw", 1, p, n).alias("v10_in")]
+    if with_inputs:
+        cols += [FR.channel_at("data", c, p, n).cast("double").alias(name)
+                 for c, name in enumerate(FR.X_CHANNELS)]
     return rows.select(*cols)
 
 
@@ -92,15 +120,10 @@ def predict_multiscale(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tiled_predictions(t: GridTables, model: str, splits=("test",),
                       core: int = TILE_CORE) -> DataFrame:
-    """Score tiles (core plus the model's reach as halo) one by one and keep
-    the core cells. Equal to whole-frame scoring in evaluation mode."""
-    spec, weights = N.load_checkpoint(t, model)
-    frames = training_frames(t).where(F.col("split").isin(*splits))
-    tiled = FR.tiles(frames, core, N.reach(spec), keep=SAMPLE_KEY)
-    scored = N.score_arrays(tiled, spec, weights, keep=[*SAMPLE_KEY, "wy0", "wx0", "ww"],
-                            data_col="data", h_col="wh", w_col="ww", cells_col="core_cells")
-    return N.explode_scores(scored, SAMPLE_KEY, w_col="ww", y_offset="wy0",
-                            x_offset="wx0").select(*PRED_COLUMNS)
+    """Predictions from tiles of ``core`` cells plus the model's reach as
+    halo, each scored alone with zero padding at its own edges; only core
+    cells are kept, so the result equals whole-frame scoring."""
+    return scored_cells(t, model, splits, core=core).select(*PRED_COLUMNS)
 
 
 def predict_residual_tiled(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -232,9 +255,8 @@ def compare_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     in physical units and on a shared [0, 1] scale."""
     t = GridTables(spark, data_dir)
     first = first_batch_keys(t).where(F.col("position") == 0).select(*SAMPLE_KEY)
-    frames = training_frames(t, with_raw=True).join(
-        bounded_broadcast(first, t.n_files), SAMPLE_KEY, "left_semi")
-    cells = scored_cells(t, RESIDUAL_MODEL, with_raw=True, frames=frames)
+    cells = scored_cells(t, RESIDUAL_MODEL, ("test",), with_raw=True,
+                         samples=bounded_broadcast(first, t.n_files))
     out = cells.select(
         "domain", "member", "valid_time", "y", "x",
         F.col("v10_in").cast("double").alias("input_v10"),
@@ -245,27 +267,14 @@ def compare_fields(spark: SparkSession, data_dir: str) -> DataFrame:
                             "pred_scaled": _scaled(F.col("pred_v10"))})
 
 
-def _prediction_cells_with_inputs(t: GridTables, frames: DataFrame, spec: dict | None = None,
+def _prediction_cells_with_inputs(t: GridTables, samples: DataFrame | None = None,
+                                  splits: tuple[str, ...] | None = None,
+                                  spec: dict | None = None,
                                   weights: dict | None = None) -> DataFrame:
-    """Scored cells plus the standardised inputs (nulls as 0) of the frame,
+    """Scored cells plus the standardised inputs (nulls as 0) the network saw,
     with the stored residual checkpoint unless ``spec`` and ``weights`` are given."""
-    if spec is None:
-        spec, weights = N.load_checkpoint(t, RESIDUAL_MODEL)
-    keep = [*SAMPLE_KEY, "split", "h", "w", "target", "x"]
-    scored = N.score_arrays(frames, spec, weights, keep=keep)
-    rows = scored.select(*keep, F.explode(F.arrays_zip("cells", "u10_pred", "v10_pred"))
-                         .alias("_z"))
-    p = F.col("_z.cells")
-    hw = F.col("h") * F.col("w")
-    return rows.select(
-        *SAMPLE_KEY, "split",
-        (p / F.col("w")).cast("int").alias("y"), (p % F.col("w")).cast("int").alias("x"),
-        FR.channel_at("x", 0, p, hw).cast("double").alias("u10_std"),
-        FR.channel_at("x", 1, p, hw).cast("double").alias("v10_std"),
-        FR.channel_at("x", 2, p, hw).cast("double").alias("land_mask_std"),
-        FR.channel_at("target", 0, p, hw).alias("u10_target"),
-        FR.channel_at("target", 1, p, hw).alias("v10_target"),
-        F.col("_z.u10_pred").alias("u10_pred"), F.col("_z.v10_pred").alias("v10_pred"))
+    return scored_cells(t, RESIDUAL_MODEL, splits, samples=samples, with_inputs=True,
+                        spec=spec, weights=weights)
 
 
 def _write_grids(df: DataFrame, path: str, partition_by: list[str]) -> None:
@@ -287,8 +296,8 @@ def first_test_batch_outputs(t: GridTables, out: str, spec: dict | None = None,
     target and prediction grids under ``out``, one output per member, domain
     and year; every row keeps its own time and position."""
     pick = bounded_broadcast(first_batch_keys(t).select(*SAMPLE_KEY), 16 * t.n_files)
-    frames = training_frames(t).join(pick, SAMPLE_KEY, "left_semi")
-    cells = with_coordinates(_prediction_cells_with_inputs(t, frames, spec, weights), t).select(
+    cells = with_coordinates(
+        _prediction_cells_with_inputs(t, samples=pick, spec=spec, weights=weights), t).select(
         "domain", "year", "member", "valid_time", "latitude", "longitude", "u10_std",
         "v10_std", "land_mask_std", "u10_target", "v10_target", "u10_pred",
         "v10_pred").checkpoint()
@@ -311,8 +320,7 @@ def export_grids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write test inputs (standardised), targets and predictions as labelled
     grids, one output per role, member, domain and year, and read them back."""
     t = GridTables(spark, data_dir)
-    frames = training_frames(t).where(F.col("split") == "test")
-    cells = with_coordinates(_prediction_cells_with_inputs(t, frames), t)
+    cells = with_coordinates(_prediction_cells_with_inputs(t, splits=("test",)), t)
     key = ["member", "domain", "year", "valid_time", "latitude", "longitude"]
     d = "double"
     roles = [

@@ -151,3 +151,23 @@ def test_compare_fields_keeps_roles_apart(spark, sf_small):
                 assert r[scaled] is None
             else:
                 assert r[scaled] == min(1.0, max(0.0, (r[raw] + 10) / 20))
+
+
+def test_tiles_from_cells_equal_tiles_cut_from_frames(spark, sf_small):
+    from gridwind.operators.scaling import standardized_cells
+    from gridwind.plans.training_set import training_frames
+    t = GridTables(spark, sf_small)
+    key = ["member", "domain", "year", "valid_time"]
+    cols = key + ["y0", "x0", "ch", "cw", "wy0", "wx0", "wh", "ww", "data", "core_cells"]
+    for core, halo in ((4, 2), (3, 5)):
+        a = FR.tiles(training_frames(t), core, halo, keep=key).select(*cols)
+        cells = FR.with_grid_shape(standardized_cells(t), t.grid_domains)
+        b = FR.tiles_from_cells(
+            cells, key, {"data": (list(FR.X_CHANNELS), F.lit(0.0).cast("float"))}, core,
+            halo).select(*cols)
+        ra = sorted((tuple(r[:8]), list(r["data"]), list(r["core_cells"])) for r in
+                    a.collect())
+        rb = sorted((tuple(r[:8]), list(r["data"]), list(r["core_cells"])) for r in
+                    b.collect())
+        assert len(ra) == len(rb) > 0
+        assert ra == rb
