@@ -37,16 +37,20 @@ def _lookup(field: str, fill: Column | None):
 
 
 def gather_frames(cells: DataFrame, key: list[str],
-                  outputs: dict[str, tuple[list[str], Column | None]]) -> DataFrame:
+                  outputs: dict[str, tuple[list[str], Column | None]],
+                  carry: list[str] | None = None) -> DataFrame:
     """One row per ``key``: ``h``, ``w``, ``cells`` (sorted flat positions
     present) and one dense float array per entry of ``outputs``.
 
     ``outputs`` maps an array name to (cell columns stacked channel-major,
     fill for absent or null values, or None to leave them null). ``cells``
-    needs ``y``, ``x``, ``_h`` and ``_w``.
+    needs ``y``, ``x``, ``_h`` and ``_w``; ``carry`` names columns constant
+    per key that are passed through (grouping on the key alone keeps the
+    partitioning the cells already have).
     """
     value_cols = sorted({c for cols, _ in outputs.values() for c in cols})
     packed = cells.groupBy(*key).agg(
+        *[F.first(c).alias(c) for c in (carry or [])],
         F.map_from_entries(F.collect_list(F.struct(
             (F.col("y") * F.col("_w") + F.col("x")).alias("p"),
             F.struct(*value_cols).alias("v")))).alias("_m"),
@@ -70,8 +74,8 @@ def training_frames(t: GridTables, std_cells: DataFrame, with_raw: bool = False)
                "target": (list(TARGET_CHANNELS), None)}
     if with_raw:
         outputs["raw"] = (["u10_in", "v10_in"], None)
-    frames = gather_frames(with_grid_shape(std_cells, t.grid_domains),
-                           SAMPLE_KEY + ["split"], outputs)
+    frames = gather_frames(with_grid_shape(std_cells, t.grid_domains), SAMPLE_KEY, outputs,
+                           carry=["split"])
     steps = sample_keys(t).select(*SAMPLE_KEY, "step")
     return frames.join(steps, SAMPLE_KEY).select(
         "member", "domain", "year", "split", "valid_time", "step",

@@ -12,10 +12,12 @@ def replace_partitions(df: DataFrame, path: str, partition_by: list[str],
 
     With partition columns only the partitions present in ``df`` are
     replaced (dynamic overwrite), so a restarted job rewrites exactly its own
-    outputs and a rerun never doubles rows. Rows are not regrouped by
-    partition value first: a partition holding most rows is still written
-    by many tasks.
+    outputs and a rerun never doubles rows. Rows are rebalanced on the
+    partition columns, so adaptive execution writes each partition with few
+    files and still splits a partition that holds most rows across tasks.
     """
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     if sort_within:
         df = df.sortWithinPartitions(*sort_within)
     w = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
