@@ -97,18 +97,38 @@ def tile_frames(spark: SparkSession, data_dir: str, core: int = TILE_CORE,
 
 
 def normalize_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test frames standardised per (domain, batch, channel) with the batch's
-    own mean and population variance, as training-mode batch norm does."""
+    """Test inputs standardised per (domain, batch, channel) with the batch's
+    own mean and population variance, as training-mode batch norm does.
+
+    The moments are those of the model-ready frames: every grid position of
+    every sample counts, a missing value as 0. They are built from per-sample
+    sums of the cells (one small row per sample crosses the shuffle), so no
+    frame is materialised, and only sample-sized tables are shuffled."""
+    from ..operators.scaling import standardized_cells
     t = GridTables(spark, data_dir)
     keys = S.sample_keys(t).where(F.col("split") == "test")
     batches = S.ordered_batches_of(keys, t.n_files).select(*SAMPLE_KEY, "batch")
-    frames = training_frames(t).where(F.col("split") == "test").join(batches, SAMPLE_KEY)
-    moments = SP.batch_moments(frames, ["domain", "year", "batch"], "x", 3)
-    j = frames.join(moments, ["domain", "year", "batch"])
-    cells = FR.explode_cells(j, keep=["domain", "year", "batch", "member", "valid_time",
-                                      "mu0", "var0", "mu1", "var1", "mu2", "var2"],
-                             values={f"_v{c}": ("x", c) for c in range(3)})
-    return cells.select(
+    cells = standardized_cells(t).where(F.col("split") == "test").withColumns(
+        {f"_v{c}": F.coalesce(F.col(name), F.lit(0.0)) for c, name in enumerate(FR.X_CHANNELS)})
+    sums = cells.groupBy(*SAMPLE_KEY).agg(*[
+        a for c in range(3) for a in (F.sum(f"_v{c}").alias(f"_s{c}"),
+                                      F.sum(F.col(f"_v{c}") * F.col(f"_v{c}")).alias(f"_q{c}"))])
+    sizes = F.broadcast(t.grid_domains.select(
+        "domain", (F.col("n_lat").cast("long") * F.col("n_lon")).alias("_n")))
+    per_batch = (sums.join(batches, SAMPLE_KEY).join(sizes, "domain")
+                 .groupBy("domain", "year", "batch")
+                 .agg(F.sum("_n").alias("_n"),
+                      *[F.sum(f"_{k}{c}").alias(f"_{k}{c}") for c in range(3) for k in "sq"]))
+    moments = per_batch.select("domain", "year", "batch", *[
+        col for c in range(3) for col in (
+            (F.col(f"_s{c}") / F.col("_n")).alias(f"mu{c}"),
+            F.greatest(F.col(f"_q{c}") / F.col("_n")
+                       - (F.col(f"_s{c}") / F.col("_n")) ** 2, F.lit(0.0)).alias(f"var{c}"))])
+    # Moments go to their samples first (sample-sized tables only), then to
+    # the cells, which are already partitioned by sample.
+    per_sample = batches.join(moments, ["domain", "year", "batch"])
+    j = cells.join(per_sample, SAMPLE_KEY)
+    return j.select(
         "domain", "year", "batch", "member", "valid_time", "y", "x",
         *[((F.col(f"_v{c}") - F.col(f"mu{c}")) / F.sqrt(F.col(f"var{c}") + BN_EPS))
           .alias(f"c{c}") for c in range(3)])

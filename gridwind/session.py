@@ -50,6 +50,11 @@ def apply_session_conf(spark: SparkSession) -> None:
 
 _LOCAL_WORK: dict[int, str] = {}
 
+# Version of the job output layout. Outputs and streaming checkpoints of an
+# older layout are left alone instead of being resumed by code that writes
+# another one.
+OUTPUT_LAYOUT = "v2"
+
 
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints, state and job outputs.
@@ -78,7 +83,8 @@ def job_dir(spark: SparkSession, job: str, data_dir: str) -> str:
     """A stable output folder for one job over one data folder.
 
     Reruns over the same data reuse the folder (so restarts resume and
-    outputs are replaced); other data folders get their own.
+    outputs are replaced); other data folders and other output layouts get
+    their own.
     """
     tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
-    return f"{work_dir(spark)}/gridwind/{job}-{tag}"
+    return f"{work_dir(spark)}/gridwind/{OUTPUT_LAYOUT}/{job}-{tag}"

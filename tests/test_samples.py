@@ -125,12 +125,33 @@ def test_tile_windows_copy_the_frame(spark, sf_small):
         np.testing.assert_array_equal(np.asarray(r["data"]).reshape(win.shape), win)
 
 
-def test_normalized_batches_have_zero_mean(spark, sf_small):
-    df = frames.normalize_by_batch(spark, sf_small)
-    agg = df.groupBy("domain", "batch").agg(*[F.avg(f"c{c}").alias(f"m{c}") for c in range(3)])
-    for r in agg.collect():
-        for c in range(3):
-            assert abs(r[f"m{c}"]) < 1e-6
+def test_normalized_batches_match_numpy_over_frames(spark, sf_small):
+    from gridwind.plans.training_set import training_frames
+    t = GridTables(spark, sf_small)
+    got = {(r["domain"], r["member"], r["valid_time"], r["y"], r["x"]): r
+           for r in frames.normalize_by_batch(spark, sf_small).collect()}
+    batches = {(r["domain"], r["member"], r["valid_time"]): r["batch"]
+               for r in training_set.ordered_batches(spark, sf_small)
+               .where(F.col("split") == "test").collect()}
+    groups = {}
+    for f in training_frames(t).where(F.col("split") == "test").collect():
+        groups.setdefault((f["domain"], batches[(f["domain"], f["member"], f["valid_time"])]),
+                          []).append(f)
+    n_checked = 0
+    for (dom, b), fs in groups.items():
+        h, w = fs[0]["h"], fs[0]["w"]
+        x = np.stack([np.asarray(f["x"], dtype=np.float64).reshape(3, h, w) for f in fs])
+        mu = x.mean(axis=(0, 2, 3))
+        sd = np.sqrt(x.var(axis=(0, 2, 3)) + 1e-5)
+        for f, xf in zip(fs, x):
+            for p in f["cells"]:
+                r = got[(dom, f["member"], f["valid_time"], p // w, p % w)]
+                assert r["batch"] == b
+                for c in range(3):
+                    want = (xf[c, p // w, p % w] - mu[c]) / sd[c]
+                    assert abs(r[f"c{c}"] - want) < 1e-6
+                n_checked += 1
+    assert n_checked == len(got)
 
 
 def test_standardized_training_inputs_have_unit_spread(spark, sf_small):
