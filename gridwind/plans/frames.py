@@ -175,13 +175,16 @@ def mix_channels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def multiscale_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The multi-scale checkpoint's front (branches, fuse) per sample cell."""
+    """The multi-scale checkpoint's front (rectified branches, fused and
+    rectified) per sample cell, scored tile by tile with the front's reach
+    (the widest branch) as halo."""
+    from .scoring import scored_cells
     t = GridTables(spark, data_dir)
     spec, weights = N.load_checkpoint(t, MULTISCALE_MODEL)
     names = tuple(f"f{i}" for i in range(weights["multiscale.fuse.weight"].shape[0]))
-    scored = N.score_arrays(training_frames(t), spec, weights, keep=[*CELL_KEY, "w"],
-                            out_names=names, forward=N.multiscale_front)
-    cells = N.explode_scores(scored, CELL_KEY, out_names=names)
+    halo = max((k - 1) // 2 * d for k in spec["kernel_sizes"] for d in spec["dilations"])
+    cells = scored_cells(t, MULTISCALE_MODEL, spec=spec, weights=weights,
+                         forward=N.multiscale_front, out_names=names, halo=halo)
     return cells.select(*CELL_KEY, "y", "x", F.array(*names).alias("f"))
 
 

@@ -43,7 +43,9 @@ def _sq(a: Column, b: Column) -> Column:
 def scored_cells(t: GridTables, model: str, splits: tuple[str, ...] | None = None,
                  with_raw: bool = False, samples: DataFrame | None = None,
                  with_inputs: bool = False, spec: dict | None = None,
-                 weights: dict | None = None, core: int = SCORING_CORE) -> DataFrame:
+                 weights: dict | None = None, core: int = SCORING_CORE,
+                 forward=None, out_names: tuple[str, ...] = ("u10_pred", "v10_pred"),
+                 halo: int | None = None) -> DataFrame:
     """Per cell of the selected samples: key, split, y, x, predictions and
     targets; with ``with_raw`` the raw inputs, with ``with_inputs`` the
     standardised inputs the network saw (nulls as 0).
@@ -53,10 +55,12 @@ def scored_cells(t: GridTables, model: str, splits: tuple[str, ...] | None = Non
     one core is a single tile, identical to its whole frame; larger grids
     never become one row. ``samples`` (sample keys) narrows the samples; the
     stored checkpoint ``model`` is used unless ``spec`` and ``weights`` are
-    given.
+    given. ``forward``, ``out_names`` and ``halo`` replace the network, its
+    outputs and its reach (to score part of a network).
     """
     if spec is None:
         spec, weights = N.load_checkpoint(t, model)
+    halo = N.reach(spec) if halo is None else halo
     cells = standardized_cells(t, keep=["u10_in", "v10_in"] if with_raw else [])
     if splits:
         cells = cells.where(F.col("split").isin(*splits))
@@ -67,19 +71,20 @@ def scored_cells(t: GridTables, model: str, splits: tuple[str, ...] | None = Non
     if with_raw:
         outputs["raw"] = (["u10_in", "v10_in"], None)
     tiled = FR.tiles_from_cells(FR.with_grid_shape(cells, t.grid_domains),
-                                [*SAMPLE_KEY, "split"], outputs, core, N.reach(spec))
+                                [*SAMPLE_KEY, "split"], outputs, core, halo)
     carried = [n for n in outputs if n != "data"] + (["data"] if with_inputs else [])
     keep = [*SAMPLE_KEY, "split", "wy0", "wx0", "wh", "ww", *carried]
     scored = N.score_arrays(tiled, spec, weights, keep=keep, data_col="data", h_col="wh",
-                            w_col="ww", cells_col="core_cells")
-    z = F.explode(F.arrays_zip("cells", "u10_pred", "v10_pred")).alias("_z")
+                            w_col="ww", cells_col="core_cells", out_names=out_names,
+                            forward=forward)
+    z = F.explode(F.arrays_zip("cells", *out_names)).alias("_z")
     rows = scored.select(*keep, z)
     p = F.col("_z.cells")
     n = F.col("wh") * F.col("ww")
     cols = [*SAMPLE_KEY, "split",
             (F.col("wy0") + (p / F.col("ww")).cast("int")).alias("y"),
             (F.col("wx0") + p % F.col("ww")).alias("x"),
-            F.col("_z.u10_pred").alias("u10_pred"), F.col("_z.v10_pred").alias("v10_pred"),
+            *[F.col(f"_z.{o}").alias(o) for o in out_names],
             FR.channel_at("target", 0, p, n).alias("u10_target"),
             FR.channel_at("target", 1, p, n).alias("v10_target")]
     if with_raw:
