@@ -1,0 +1,451 @@
+"""Gridded NetCDF files (classic and 64-bit-offset format) as a Spark data source.
+
+``spark.read.format("netcdf")`` reads time-varying grids as cell rows: one
+input partition per file and range of time steps, each yielding one Arrow
+batch per step. Times are decoded from their CF ``units`` ("<unit> since
+<date>"), packed values are unpacked with ``scale_factor`` / ``add_offset``
+and fill values become null. Columns are limited to the ``variables``
+option, since the reader cannot see the query's projection.
+
+``write_netcdf`` writes cell rows back as one file per key (for example
+member, domain and year): rows are grouped by key and sorted by time, and
+each writer task streams its files record by record (time is the record
+dimension), so a task holds one time step of one grid at a time. Rewriting a
+key replaces its file.
+
+NetCDF-4 files are HDF5 containers and are refused with a clear error.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import os
+import re
+import struct
+from dataclasses import dataclass, field
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.datasource import (DataSource, DataSourceArrowWriter, DataSourceReader,
+                                    InputPartition, WriterCommitMessage)
+from pyspark.sql.types import (DoubleType, FloatType, IntegerType, StringType, StructField,
+                               StructType, TimestampNTZType)
+
+# Tags and type codes of the classic format (big-endian throughout).
+NC_DIMENSION, NC_VARIABLE, NC_ATTRIBUTE = 10, 11, 12
+NC_TYPES = {1: ">i1", 2: "S1", 3: ">i2", 4: ">i4", 5: ">f4", 6: ">f8"}
+NC_CODES = {np.dtype(v).newbyteorder(">"): k for k, v in NC_TYPES.items() if k != 2}
+STREAMING = 0xFFFFFFFF
+TIME_UNITS = {"seconds": 1, "second": 1, "minutes": 60, "minute": 60, "hours": 3600,
+              "hour": 3600, "days": 86400, "day": 86400}
+WRITE_TIME_UNITS = "hours since 1900-01-01 00:00:00"
+
+
+@dataclass
+class Variable:
+    name: str
+    dims: list[int]
+    attrs: dict
+    nc_type: int
+    vsize: int
+    begin: int
+
+
+@dataclass
+class Header:
+    version: int
+    numrecs: int
+    dims: list[tuple[str, int]]
+    attrs: dict
+    variables: dict[str, Variable] = field(default_factory=dict)
+
+    def record_size(self) -> int:
+        rec = [v for v in self.variables.values() if self.is_record(v)]
+        if len(rec) == 1:
+            v = rec[0]
+            shape = [self.dims[d][1] for d in v.dims[1:]]
+            return int(np.prod(shape)) * np.dtype(NC_TYPES[v.nc_type]).itemsize
+        return sum(v.vsize for v in rec)
+
+    def is_record(self, v: Variable) -> bool:
+        return bool(v.dims) and self.dims[v.dims[0]][1] == 0
+
+
+def _pad(n: int) -> int:
+    return (4 - n % 4) % 4
+
+
+class _Buf:
+    def __init__(self, data: bytes):
+        self.data, self.pos = data, 0
+
+    def take(self, n: int) -> bytes:
+        if self.pos + n > len(self.data):
+            raise ValueError("NetCDF header is truncated")
+        out = self.data[self.pos:self.pos + n]
+        self.pos += n
+        return out
+
+    def int(self) -> int:
+        return struct.unpack(">i", self.take(4))[0]
+
+    def uint(self) -> int:
+        return struct.unpack(">I", self.take(4))[0]
+
+    def name(self) -> str:
+        n = self.int()
+        s = self.take(n).decode("utf-8")
+        self.take(_pad(n))
+        return s
+
+    def values(self, nc_type: int, n: int):
+        size = np.dtype(NC_TYPES[nc_type]).itemsize * n
+        raw = self.take(size)
+        self.take(_pad(size))
+        if nc_type == 2:
+            return raw.decode("utf-8", "replace").rstrip("\x00")
+        arr = np.frombuffer(raw, dtype=NC_TYPES[nc_type])
+        return arr[0].item() if n == 1 else arr.astype(arr.dtype.newbyteorder("=")).tolist()
+
+    def attrs(self) -> dict:
+        tag, n = self.int(), self.int()
+        if tag == 0:
+            return {}
+        if tag != NC_ATTRIBUTE:
+            raise ValueError("bad attribute list in NetCDF header")
+        out = {}
+        for _ in range(n):
+            name = self.name()
+            t = self.int()
+            out[name] = self.values(t, self.int())
+        return out
+
+
+def read_header(head: bytes) -> Header:
+    """Parse a classic or 64-bit-offset header from the file's leading bytes."""
+    if head[:4] == b"\x89HDF":
+        raise ValueError("NetCDF-4 (HDF5) files are not supported by this reader")
+    if head[:3] != b"CDF" or head[3] not in (1, 2):
+        raise ValueError("not a classic or 64-bit-offset NetCDF file")
+    b = _Buf(head)
+    b.take(4)
+    version = head[3]
+    numrecs = b.uint()
+    tag, n = b.int(), b.int()
+    dims = []
+    if tag == NC_DIMENSION:
+        dims = [(b.name(), b.int()) for _ in range(n)]
+    attrs = b.attrs()
+    h = Header(version, numrecs, dims, attrs)
+    tag, n = b.int(), b.int()
+    if tag == NC_VARIABLE:
+        for _ in range(n):
+            name = b.name()
+            dimids = [b.int() for _ in range(b.int())]
+            vattrs = b.attrs()
+            t = b.int()
+            vsize = b.uint()
+            begin = struct.unpack(">q" if version == 2 else ">i",
+                                  b.take(8 if version == 2 else 4))[0]
+            h.variables[name] = Variable(name, dimids, vattrs, t, vsize, begin)
+    return h
+
+
+def read_file_header(path: str, chunk: int = 1 << 16) -> Header:
+    with open(path, "rb") as f:
+        data = f.read(chunk)
+        while True:
+            try:
+                h = read_header(data)
+                break
+            except ValueError as e:
+                if "truncated" not in str(e):
+                    raise
+                more = f.read(len(data))
+                if not more:
+                    raise
+                data += more
+        if h.numrecs == STREAMING:
+            size = os.fstat(f.fileno()).st_size
+            rec = [v for v in h.variables.values() if h.is_record(v)]
+            start = min((v.begin for v in rec), default=size)
+            h.numrecs = (size - start) // max(h.record_size(), 1)
+    return h
+
+
+def decode_times(values: np.ndarray, units: str) -> np.ndarray:
+    """CF times ("<unit> since <date>") as zone-less microsecond timestamps."""
+    m = re.match(r"\s*(\w+)\s+since\s+(.+?)\s*$", units or "")
+    if not m or m.group(1).lower() not in TIME_UNITS:
+        raise ValueError(f"unsupported time units {units!r}")
+    origin = np.datetime64(dt.datetime.fromisoformat(m.group(2).replace("Z", "").strip()),
+                           "us")
+    micros = np.round(np.asarray(values, dtype=np.float64)
+                      * TIME_UNITS[m.group(1).lower()] * 1e6).astype(np.int64)
+    return origin + micros.astype("timedelta64[us]")
+
+
+def unpack(raw: np.ndarray, attrs: dict) -> np.ndarray:
+    """Fill values to NaN, then scale and offset."""
+    out = raw.astype(np.float64)
+    fill = attrs.get("_FillValue", attrs.get("missing_value"))
+    if fill is not None:
+        out[raw == fill] = np.nan
+    out = out * attrs.get("scale_factor", 1.0) + attrs.get("add_offset", 0.0)
+    return out
+
+
+def _read_var(f, h: Header, v: Variable, step: int | None) -> np.ndarray:
+    dtype = np.dtype(NC_TYPES[v.nc_type])
+    if h.is_record(v):
+        shape = [h.dims[d][1] for d in v.dims[1:]]
+        f.seek(v.begin + step * h.record_size())
+    else:
+        shape = [h.dims[d][1] for d in v.dims]
+    n = int(np.prod(shape)) if shape else 1
+    return np.frombuffer(f.read(n * dtype.itemsize), dtype=dtype).reshape(shape)
+
+
+def _seek_read(f, h, v, step=None):
+    if not h.is_record(v):
+        f.seek(v.begin)
+    return _read_var(f, h, v, step)
+
+
+class _Part(InputPartition):
+    def __init__(self, path: str, start: int, stop: int):
+        super().__init__((path, start, stop))
+        self.path, self.start, self.stop = path, start, stop
+
+
+class NetcdfReader(DataSourceReader):
+    def __init__(self, options: dict, schema: StructType):
+        self.paths = [p for p in options["path"].split(",") if p]
+        self.variables = [v for v in options.get("variables", "u10,v10").split(",") if v]
+        self.time = options.get("time", "valid_time")
+        self.lat = options.get("latitude", "latitude")
+        self.lon = options.get("longitude", "longitude")
+        self.steps = int(options.get("steps_per_partition", "24"))
+        self.schema = schema
+
+    def partitions(self):
+        parts = []
+        for path in self.paths:
+            n = read_file_header(path).numrecs
+            parts += [_Part(path, s, min(n, s + self.steps)) for s in range(0, n, self.steps)]
+        return parts
+
+    def read(self, partition):
+        h = read_file_header(partition.path)
+        with open(partition.path, "rb") as f:
+            tv = h.variables[self.time]
+            lat = unpack(_seek_read(f, h, h.variables[self.lat]), h.variables[self.lat].attrs)
+            lon = unpack(_seek_read(f, h, h.variables[self.lon]), h.variables[self.lon].attrs)
+            ny, nx = len(lat), len(lon)
+            lat_col = pa.array(np.repeat(lat, nx))
+            lon_col = pa.array(np.tile(lon, ny))
+            for step in range(partition.start, partition.stop):
+                t_raw = _read_var(f, h, tv, step) if h.is_record(tv) else \
+                    _seek_read(f, h, tv)[step:step + 1]
+                when = decode_times(np.ravel(t_raw)[:1], tv.attrs.get("units", ""))[0]
+                cols = {"file": pa.array([partition.path] * (ny * nx)),
+                        "step": pa.array(np.full(ny * nx, step, dtype=np.int32)),
+                        "valid_time": pa.array(np.full(ny * nx, when), pa.timestamp("us")),
+                        "latitude": lat_col, "longitude": lon_col}
+                for name in self.variables:
+                    v = h.variables.get(name)
+                    if v is None:
+                        cols[name] = pa.nulls(ny * nx, pa.float32())
+                        continue
+                    vals = unpack(_read_var(f, h, v, step), v.attrs).ravel().astype(np.float32)
+                    cols[name] = pa.array(vals, pa.float32(), mask=np.isnan(vals))
+                yield pa.RecordBatch.from_pydict(cols)
+
+
+class NetcdfWriter(DataSourceArrowWriter):
+    def __init__(self, options: dict, overwrite: bool):
+        self.folder = options["path"]
+        self.key = [k for k in options.get("key", "").split(",") if k]
+        self.variables = [v for v in options.get("variables", "u10,v10").split(",") if v]
+
+    def write(self, iterator):
+        written = []
+        state = {"key": None, "file": None, "step_rows": [], "time": None}
+        for rb in iterator:
+            for row in rb.to_pylist():
+                k = tuple(row[c] for c in self.key)
+                if k != state["key"] or row["valid_time"] != state["time"]:
+                    self._flush_step(state)
+                if k != state["key"]:
+                    self._close(state)
+                    state["key"] = k
+                    name = "_".join(str(p) for p in k) or "grid"
+                    state["path"] = os.path.join(self.folder, f"{name}.nc")
+                    written.append(state["path"])
+                state["time"] = row["valid_time"]
+                state["step_rows"].append(row)
+        self._flush_step(state)
+        self._close(state)
+        return WriterCommitMessage() if not written else _Written(written)
+
+    def _flush_step(self, state):
+        rows = state["step_rows"]
+        if not rows:
+            return
+        if state["file"] is None:
+            lat = sorted({r["latitude"] for r in rows}, reverse=True)
+            lon = sorted({r["longitude"] for r in rows})
+            os.makedirs(self.folder, exist_ok=True)
+            state["file"] = _StreamFile(state["path"], lat, lon, self.variables)
+        state["file"].add(state["time"], rows)
+        state["step_rows"] = []
+
+    def _close(self, state):
+        if state["file"] is not None:
+            state["file"].close()
+        state["file"] = None
+
+
+class _Written(WriterCommitMessage):
+    def __init__(self, files):
+        self.files = files
+
+
+class _StreamFile:
+    """A 64-bit-offset file written one record (time step) at a time."""
+
+    def __init__(self, path: str, lat, lon, variables):
+        self.lat, self.lon = np.asarray(lat, np.float64), np.asarray(lon, np.float64)
+        self.iy = {v: i for i, v in enumerate(lat)}
+        self.ix = {v: i for i, v in enumerate(lon)}
+        self.variables = variables
+        self.f = open(path, "wb")
+        self.n = 0
+        ny, nx = len(lat), len(lon)
+        dims = [("valid_time", 0), ("latitude", ny), ("longitude", nx)]
+        fill = {"_FillValue": (5, [np.float32(np.nan)])}
+        specs = [("latitude", [1], 6, {"units": (2, "degrees_north")}, ny * 8),
+                 ("longitude", [2], 6, {"units": (2, "degrees_east")}, nx * 8),
+                 ("valid_time", [0], 6, {"units": (2, WRITE_TIME_UNITS)}, 8)]
+        specs += [(v, [0, 1, 2], 5, fill, ny * nx * 4) for v in variables]
+        header = self._header(dims, specs, begins=[0] * len(specs))
+        start = len(header)
+        begins, off = [], start
+        for name, d, t, a, size in specs[:2]:
+            begins.append(off)
+            off += size + _pad(size)
+        rec = off
+        for name, d, t, a, size in specs[2:]:
+            begins.append(rec)
+            rec += size + _pad(size)
+        self.recsize = rec - off
+        self.header = self._header(dims, specs, begins)
+        self.f.write(self.header)
+        self.f.write(self.lat.astype(">f8").tobytes())
+        self.f.write(self.lon.astype(">f8").tobytes())
+        self.origin = np.datetime64("1900-01-01T00:00:00", "us")
+
+    @staticmethod
+    def _name(s: str) -> bytes:
+        b = s.encode()
+        return struct.pack(">i", len(b)) + b + b"\x00" * _pad(len(b))
+
+    def _attrs(self, attrs: dict) -> bytes:
+        if not attrs:
+            return struct.pack(">ii", 0, 0)
+        out = struct.pack(">ii", NC_ATTRIBUTE, len(attrs))
+        for k, (t, v) in attrs.items():
+            out += self._name(k)
+            if t == 2:
+                raw = v.encode()
+                out += struct.pack(">ii", 2, len(raw)) + raw + b"\x00" * _pad(len(raw))
+            else:
+                raw = np.asarray(v, dtype=NC_TYPES[t]).tobytes()
+                out += struct.pack(">ii", t, len(v)) + raw + b"\x00" * _pad(len(raw))
+        return out
+
+    def _header(self, dims, specs, begins) -> bytes:
+        out = b"CDF\x02" + struct.pack(">I", 0)
+        out += struct.pack(">ii", NC_DIMENSION, len(dims))
+        for name, n in dims:
+            out += self._name(name) + struct.pack(">i", n)
+        out += struct.pack(">ii", 0, 0)
+        out += struct.pack(">ii", NC_VARIABLE, len(specs))
+        for (name, dimids, t, attrs, size), begin in zip(specs, begins):
+            out += self._name(name) + struct.pack(">i", len(dimids))
+            out += b"".join(struct.pack(">i", d) for d in dimids)
+            out += self._attrs(attrs) + struct.pack(">iI", t, size + _pad(size))
+            out += struct.pack(">q", begin)
+        return out
+
+    def add(self, when, rows):
+        ny, nx = len(self.lat), len(self.lon)
+        hours = (np.datetime64(when, "us") - self.origin) / np.timedelta64(1, "h")
+        rec = struct.pack(">d", hours)
+        for v in self.variables:
+            grid = np.full((ny, nx), np.nan, dtype=np.float32)
+            for r in rows:
+                y, x = self.iy.get(r["latitude"]), self.ix.get(r["longitude"])
+                if y is None or x is None:
+                    raise ValueError("cell outside the grid of the file's first time step")
+                if r[v] is not None:
+                    grid[y, x] = r[v]
+            raw = grid.astype(">f4").tobytes()
+            rec += raw + b"\x00" * _pad(len(raw))
+        self.f.write(rec)
+        self.n += 1
+
+    def close(self):
+        self.f.seek(4)
+        self.f.write(struct.pack(">I", self.n))
+        self.f.close()
+
+
+class NetcdfDataSource(DataSource):
+    """``format("netcdf")``: options ``path`` (comma-separated files when
+    reading, an output folder when writing), ``variables``, and for writing
+    ``key`` (the columns naming one output file)."""
+
+    @classmethod
+    def name(cls):
+        return "netcdf"
+
+    def schema(self):
+        variables = [v for v in self.options.get("variables", "u10,v10").split(",") if v]
+        return StructType([
+            StructField("file", StringType()), StructField("step", IntegerType()),
+            StructField("valid_time", TimestampNTZType()),
+            StructField("latitude", DoubleType()), StructField("longitude", DoubleType()),
+            *[StructField(v, FloatType()) for v in variables]])
+
+    def reader(self, schema: StructType):
+        return NetcdfReader(self.options, schema)
+
+    def writer(self, schema: StructType, overwrite: bool):
+        return NetcdfWriter(self.options, overwrite)
+
+
+def register(spark: SparkSession) -> None:
+    spark.dataSource.register(NetcdfDataSource)
+
+
+def read_netcdf(spark: SparkSession, paths: list[str], variables=("u10", "v10"),
+                steps_per_partition: int = 24) -> DataFrame:
+    """Cell rows of the given grid files (one partition per file and time range)."""
+    register(spark)
+    return (spark.read.format("netcdf").option("path", ",".join(paths))
+            .option("variables", ",".join(variables))
+            .option("steps_per_partition", str(steps_per_partition)).load())
+
+
+def write_netcdf(df: DataFrame, folder: str, key: list[str], variables=("u10", "v10")) -> None:
+    """Write cell rows as one grid file per ``key`` in ``folder``; each file's
+    rows go to one task, ordered by time, latitude descending and longitude."""
+    register(df.sparkSession)
+    cols = [*key, "valid_time", "latitude", "longitude", *variables]
+    ordered = (df.select(*cols).repartition(*key)
+               .sortWithinPartitions(*key, "valid_time", F.col("latitude").desc(), "longitude"))
+    (ordered.write.format("netcdf").mode("append").option("path", folder)
+     .option("key", ",".join(key)).option("variables", ",".join(variables)).save())

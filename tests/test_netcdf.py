@@ -1,0 +1,120 @@
+"""Grid files: a hand-assembled classic file, and a write-then-read round trip."""
+
+import datetime as dt
+import os
+import struct
+import tempfile
+
+import numpy as np
+import pytest
+from pyspark.sql import functions as F
+
+from gridwind.plans import datasets
+from gridwind.sources import netcdf
+
+
+def _name(s):
+    b = s.encode()
+    return struct.pack(">i", len(b)) + b + b"\x00" * ((4 - len(b) % 4) % 4)
+
+
+def hand_made_file(path):
+    """A classic-format file assembled byte by byte (made up for the test):
+    two records of a 2 x 3 grid, u10 packed as shorts with scale, offset and
+    a fill value, time in hours since 1940-01-01."""
+    ny, nx = 2, 3
+    lat = np.array([50.0, 49.75])
+    lon = np.array([5.0, 5.25, 5.5])
+    packed = np.array([[[0, 2, 4], [6, -32767, 10]], [[1, 3, 5], [7, 9, 11]]], dtype=">i2")
+    hours = np.array([6, 12], dtype=">i4")
+    head = b"CDF\x01" + struct.pack(">i", 2)
+    head += struct.pack(">ii", 10, 3) + _name("valid_time") + struct.pack(">i", 0)
+    head += _name("latitude") + struct.pack(">i", ny) + _name("longitude") + struct.pack(">i", nx)
+    head += struct.pack(">ii", 0, 0)
+    units = b"hours since 1940-01-01 00:00:00"
+
+    def var(name, dims, attrs, t, vsize, begin):
+        out = _name(name) + struct.pack(">i", len(dims)) + b"".join(
+            struct.pack(">i", d) for d in dims)
+        if attrs:
+            out += struct.pack(">ii", 12, len(attrs)) + b"".join(attrs)
+        else:
+            out += struct.pack(">ii", 0, 0)
+        return out + struct.pack(">iii", t, vsize, begin)
+
+    units_att = _name("units") + struct.pack(">ii", 2, len(units)) + units + b"\x00" * (
+        (4 - len(units) % 4) % 4)
+    scale = _name("scale_factor") + struct.pack(">ii", 5, 1) + struct.pack(">f", 0.5)
+    offset = _name("add_offset") + struct.pack(">ii", 5, 1) + struct.pack(">f", 1.0)
+    fill = _name("_FillValue") + struct.pack(">ii", 3, 1) + struct.pack(">hh", -32767, 0)
+    u_size = ny * nx * 2  # 12 bytes, already a multiple of 4
+
+    def build(begins):
+        vl = struct.pack(">ii", 11, 4)
+        vl += var("latitude", [1], [], 6, ny * 8, begins[0])
+        vl += var("longitude", [2], [], 6, nx * 8, begins[1])
+        vl += var("valid_time", [0], [units_att], 4, 4, begins[2])
+        vl += var("u10", [0, 1, 2], [scale, offset, fill], 3, u_size, begins[3])
+        return head + vl
+
+    size = len(build([0, 0, 0, 0]))
+    fixed = size + ny * 8 + nx * 8
+    data = build([size, size + ny * 8, fixed, fixed + 4])
+    data += lat.astype(">f8").tobytes() + lon.astype(">f8").tobytes()
+    for r in range(2):
+        data += hours[r:r + 1].tobytes() + packed[r].tobytes()
+    with open(path, "wb") as f:
+        f.write(data)
+    return lat, lon, packed
+
+
+def test_reads_a_hand_made_classic_file(spark):
+    folder = tempfile.mkdtemp(prefix="nc-")
+    path = os.path.join(folder, "hand.nc")
+    lat, lon, packed = hand_made_file(path)
+    rows = netcdf.read_netcdf(spark, [path], variables=("u10", "v10"),
+                              steps_per_partition=1).collect()
+    assert len(rows) == 12
+    for r in rows:
+        y = int(np.where(lat == r["latitude"])[0][0])
+        x = int(np.where(lon == r["longitude"])[0][0])
+        assert r["valid_time"] == dt.datetime(1940, 1, 1, 6 * (r["step"] + 1))
+        raw = packed[r["step"], y, x]
+        assert r["u10"] == (None if raw == -32767 else raw * 0.5 + 1.0)
+        assert r["v10"] is None   # a variable the file does not hold
+
+
+def test_refuses_hdf5_files(tmp_path):
+    p = tmp_path / "h.nc"
+    p.write_bytes(b"\x89HDF\r\n\x1a\n" + b"\x00" * 64)
+    with pytest.raises(ValueError, match="HDF5"):
+        netcdf.read_file_header(str(p))
+
+
+def test_write_then_read_restores_the_cells(spark, sf_small):
+    cells = (datasets.pair_grids(spark, sf_small)
+             .select("member", "domain", "year", "valid_time", "latitude", "longitude",
+                     F.col("u10_target").alias("u10"), F.col("v10_target").alias("v10")))
+    keys = cells.select("member", "domain", "year").distinct().orderBy(
+        "domain", "year").limit(3)
+    part = cells.join(keys, ["member", "domain", "year"], "left_semi")
+    folder = tempfile.mkdtemp(prefix="nc-out-")
+    netcdf.write_netcdf(part, folder, ["member", "domain", "year"])
+    files = sorted(os.path.join(folder, f) for f in os.listdir(folder))
+    assert len(files) == 3
+    back = netcdf.read_netcdf(spark, files, steps_per_partition=5)
+    want = {(r["member"], r["domain"], r["year"], r["valid_time"], r["latitude"],
+             r["longitude"]): (r["u10"], r["v10"]) for r in part.collect()}
+    got = {}
+    for r in back.collect():
+        m, d, y = os.path.basename(r["file"])[:-3].split("_")
+        got[(int(m), d, int(y), r["valid_time"], r["latitude"], r["longitude"])] = (
+            r["u10"], r["v10"])
+    assert set(want) <= set(got)
+    for k, v in want.items():
+        assert got[k] == v
+    for k in set(got) - set(want):
+        assert got[k] == (None, None)
+    # Writing the same keys again replaces the files.
+    netcdf.write_netcdf(part, folder, ["member", "domain", "year"])
+    assert sorted(os.path.join(folder, f) for f in os.listdir(folder)) == files
