@@ -88,3 +88,44 @@ def test_constant_variable_divides_by_one(spark):
     out = SC.standardize(df, SC.moments(df, {"a": "a", "b": "b"}),
                          {"a": "a", "b": "b"}).collect()
     assert [r["a_std"] for r in out] == [0.0, 0.0, None]
+
+
+def test_ml_wrappers_reproduce_the_jobs(spark, sf_small):
+    from pyspark.ml import Pipeline
+    from pyspark.sql import functions as F
+
+    from gridwind.operators import estimators as ES
+    from gridwind.operators import frames as FR
+    from gridwind.operators import networks as N
+    from gridwind.operators.pairing import static_cells
+    from gridwind.operators.scaling import accepted_static_points
+    from gridwind.plans import scoring, training_set
+    from gridwind.sources.tables import GridTables
+
+    t = GridTables(spark, sf_small)
+    cells = static_cells(t)
+    std = ES.InputStandardizer(static=accepted_static_points(t)).fit(cells)
+    got = std.transform(cells).select("member", "domain", "year", "valid_time", "y", "x",
+                                      "u10_std", "v10_std", "land_mask_std")
+    want = training_set.standardize_inputs(spark, sf_small).select(*got.columns)
+    a = sorted(tuple(r) for r in got.collect())
+    b = sorted(tuple(r) for r in want.collect())
+    assert len(a) == len(b)
+    for ra, rb in zip(a, b):
+        assert ra[:6] == rb[:6]
+        for u, v in zip(ra[6:], rb[6:]):
+            assert (u is None and v is None) or abs(u - v) < 1e-9
+
+    spec, weights = N.load_checkpoint(t, "resnet_s")
+    shaped = ES.InputStandardizer(static=accepted_static_points(t))
+    pipe = Pipeline(stages=[shaped]).fit(cells)
+    test = FR.with_grid_shape(pipe.transform(cells).where(F.col("split") == "test"),
+                              t.grid_domains)
+    preds = ES.Downscaler(spec, weights).transform(test)
+    cols = ["member", "domain", "year", "valid_time", "y", "x", "u10_pred", "v10_pred"]
+    a = sorted(tuple(r) for r in preds.select(*cols).collect())
+    b = sorted(tuple(r) for r in scoring.predict_residual(spark, sf_small).select(*cols)
+               .collect())
+    assert len(a) == len(b) > 0
+    for ra, rb in zip(a, b):
+        assert ra[:6] == rb[:6] and abs(ra[6] - rb[6]) < 1e-9 and abs(ra[7] - rb[7]) < 1e-9
