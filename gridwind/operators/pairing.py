@@ -132,9 +132,9 @@ def pair_coordinates(cells: DataFrame) -> DataFrame:
     """Per pair: coordinates on one side only, the input's distinct times and
     the missing values of each side.
 
-    It reads every value column of ``cells`` on purpose: the plan then shares
-    one exchange of the cell rows with the cell branch instead of scanning
-    them again for the check.
+    A caller that keeps only the coordinate counts (as the manifest does)
+    lets the planner prune this branch to the coordinate columns, so the
+    check scans and shuffles keys only, not values.
     """
     one_side = F.col("has_in") & ~F.col("has_tg")
     other_side = F.col("has_tg") & ~F.col("has_in")
