@@ -3,8 +3,8 @@
 Statistics come from the training year only and are applied unchanged to
 every split. Moments are computed in double with ``stddev_pop`` (the
 population spread), skipping nulls; a spread of 0 divides by 1. The
-statistics table is tiny (one row per variable), so it is applied as
-literal-free column expressions against a one-row broadcast.
+statistics table is tiny (one row per variable); it is computed once and
+applied as constants in a projection.
 """
 
 from __future__ import annotations
@@ -96,16 +96,21 @@ def standardize(cells: DataFrame, stats: DataFrame,
     """Add ``<channel>_std`` = (value - mean) / sd for every input channel.
 
     ``sources`` maps channel to the column holding its raw value. The
-    one-row statistics table is broadcast; nulls stay null.
+    statistics (one mean and divisor per channel) are computed first and
+    enter the plan as constants, so standardising is a projection with no
+    join; nulls stay null.
     """
     sources = sources or {"u10": "u10_in", "v10": "v10_in", "land_mask": "land_mask"}
-    row = F.broadcast(stats_row(stats, tuple(sources)))
-    joined = cells.crossJoin(row)
-    out = joined.withColumns({
-        f"{ch}_std": (F.col(src).cast("double") - F.col(f"{ch}_mean")) / F.col(f"{ch}_div")
+    row = stats_row(stats, tuple(sources)).first()
+    return cells.withColumns({
+        f"{ch}_std": (F.col(src).cast("double") - _const(row[f"{ch}_mean"]))
+        / _const(row[f"{ch}_div"])
         for ch, src in sources.items()
     })
-    return out.drop(*[f"{ch}_{s}" for ch in sources for s in ("mean", "div")])
+
+
+def _const(v) -> F.Column:
+    return F.lit(v).cast("double")
 
 
 STD_COLUMNS = ["member", "domain", "year", "split", "valid_time", "y", "x",
