@@ -2,6 +2,7 @@
 
 import datetime as dt
 import math
+import os
 
 import numpy as np
 
@@ -129,3 +130,52 @@ def test_ml_wrappers_reproduce_the_jobs(spark, sf_small):
     assert len(a) == len(b) > 0
     for ra, rb in zip(a, b):
         assert ra[:6] == rb[:6] and abs(ra[6] - rb[6]) < 1e-9 and abs(ra[7] - rb[7]) < 1e-9
+
+
+def test_strict_checks_name_what_is_wrong(spark, sf_small):
+    import pytest
+
+    from gridwind.plans import datasets, files
+
+    report = files.check_variables(spark, sf_small)
+    missing = report.collect()
+    if missing:
+        with pytest.raises(ValueError) as err:
+            files.require_variables(report)
+        for r in missing:
+            assert f"{r['path']}: {r['variable']}" in str(err.value)
+    coords = datasets.check_coordinates(spark, sf_small)
+    bad = [r for r in coords.collect() if not r["ok"]]
+    if bad:
+        with pytest.raises(ValueError, match="coordinates differ"):
+            datasets.require_coordinates(coords)
+    files.require_variables(report.limit(0))
+    datasets.require_coordinates(coords.where("ok"))
+
+
+def test_a_checkpoint_with_a_bad_value_is_refused(spark, sf_small, tmp_path):
+    import shutil
+
+    import pytest
+    from pyspark.sql import functions as F
+
+    from gridwind.operators import networks as N
+    from gridwind.sources.tables import GridTables, read_table
+
+    # A copy of the small tables whose residual checkpoint has one NaN weight,
+    # made up for the test.
+    folder = tmp_path / "tables"
+    folder.mkdir()
+    for name in ("grid_domains", "grid_points", "grid_files", "field_cells", "model_specs"):
+        shutil.copy(os.path.join(sf_small, f"{name}.parquet"), folder / f"{name}.parquet")
+    params = read_table(spark, sf_small, "model_params")
+    broken = params.withColumn("values", F.when(
+        F.col("tensor") == "resnet_s:final_conv.bias",
+        F.array_union(F.slice("values", 1, 1), F.array(F.lit(float("nan"))))).otherwise(
+        F.col("values")))
+    broken.toPandas().to_parquet(folder / "model_params.parquet")
+    t = GridTables(spark, str(folder))
+    with pytest.raises(N.CheckpointError):
+        N.load_checkpoint(t, "resnet_s")
+    spec, _ = N.load_checkpoint(t, "multiscale_s")
+    assert spec["family"] == "multiscale"
