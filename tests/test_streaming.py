@@ -7,21 +7,6 @@ from gridwind.streaming import jobs
 
 from .compare import assert_same, duck
 
-COMPLETE_FRAMES_SQL = """
-WITH p AS (
-  SELECT c.file_id, c.valid_time, c.latitude, c.longitude, min(c.arrived_at) AS first_at,
-         any_value(d.n_lat * d.n_lon) AS np
-  FROM field_cells c JOIN grid_domains d USING (domain)
-  WHERE round((d.lat_north - c.latitude) / d.step_deg) BETWEEN 0 AND d.n_lat - 1
-    AND round((c.longitude - d.lon_west) / d.step_deg) BETWEEN 0 AND d.n_lon - 1
-    AND d.lat_north - round((d.lat_north - c.latitude) / d.step_deg) * d.step_deg = c.latitude
-    AND d.lon_west + round((c.longitude - d.lon_west) / d.step_deg) * d.step_deg = c.longitude
-  GROUP BY ALL
-)
-SELECT file_id, valid_time, CAST(any_value(np) AS INT) AS n_points, max(first_at) AS completed_at
-FROM p GROUP BY file_id, valid_time HAVING count(*) = any_value(np)
-"""
-
 
 def test_stream_ingest_equals_batch_ingest_and_restarts(spark, sf_small):
     first = jobs.stream_ingest_cells(spark, sf_small)
@@ -37,7 +22,8 @@ def test_stream_statistics_equal_batch_statistics(spark, sf_small):
 
 
 def test_stream_complete_frames(spark, sf_small):
-    assert_same(jobs.stream_complete_frames(spark, sf_small), COMPLETE_FRAMES_SQL, sf_small)
+    assert_same(jobs.stream_complete_frames(spark, sf_small), jobs.COMPLETE_FRAMES_SQL,
+                sf_small)
 
 
 def test_stream_scores_equal_batch_scores(spark, sf_small):
