@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from ..functions.columns import nan_to_null, safe_sd
 from ..sources.tables import GridTables
-from .pairing import PAIR_KEY, paired_cells, static_axes_report, static_cells
+from .pairing import paired_cells, static_axes_report, static_cells
 
 STATS_SCHEMA = T.StructType([
     T.StructField("variable", T.StringType()),

@@ -17,7 +17,6 @@ from ..operators.pairing import SAMPLE_KEY, static_cells
 from ..sources.tables import GridTables
 from .common_sql import USABLE_CELLS_CTES
 from .scoring import MULTISCALE_MODEL
-from .training_set import training_frames
 
 TILE_CORE = 16
 TILE_HALO = 6

@@ -19,11 +19,10 @@ from ..functions.joins import bounded_broadcast
 from ..operators import frames as FR
 from ..operators import networks as N
 from ..operators.pairing import SAMPLE_KEY
+from ..operators.scaling import standardized_cells
 from ..session import job_dir
-from ..sources import sinks
 from ..sources.tables import GridTables
-from ..operators.scaling import standardized_cells
-from .training_set import first_batch_keys, training_frames
+from .training_set import first_batch_keys
 
 RESIDUAL_MODEL = "resnet_s"
 MULTISCALE_MODEL = "multiscale_s"
@@ -385,10 +384,14 @@ def smooth_winds(x: np.ndarray) -> np.ndarray:
 
 
 def apply_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every model-ready frame scored by a user-supplied callable (here a
-    3x3 box mean of the standardised winds)."""
+    """Every model-ready sample scored by a user-supplied callable (here a
+    3x3 box mean of the standardised winds). The callable declares its reach
+    (1 cell), so samples are scored tile by tile like the built-in networks."""
     t = GridTables(spark, data_dir)
-    frames = training_frames(t)
-    return apply_model(frames, smooth_winds, ("u10_out", "v10_out"),
-                       keep=[*SAMPLE_KEY, "split"])
 
+    def forward(x, spec, weights):
+        return smooth_winds(x)
+
+    cells = scored_cells(t, "user model", spec={}, weights={}, forward=forward,
+                         out_names=("u10_out", "v10_out"), halo=1)
+    return cells.select(*SAMPLE_KEY, "split", "y", "x", "u10_out", "v10_out")

@@ -158,3 +158,14 @@ def test_user_model_runs_on_every_cell(spark, sf_small, cells):
     out = scoring.apply_model_job(spark, sf_small)
     assert out.count() == len(cells)
     assert out.where(F.col("u10_out").isNull()).count() == 0
+    # Tiles with the model's declared reach give what whole frames give.
+    t = GridTables(spark, sf_small)
+    whole = scoring.apply_model(training_frames(t), scoring.smooth_winds,
+                                ("u10_out", "v10_out"), keep=[*KEY, "split"])
+    cols = [*KEY, "y", "x", "u10_out", "v10_out"]
+    a = sorted(tuple(r) for r in out.select(*cols).collect())
+    b = sorted(tuple(r) for r in whole.select(*cols).collect())
+    assert len(a) == len(b)
+    for ra, rb in zip(a, b):
+        assert ra[:6] == rb[:6]
+        assert abs(ra[6] - rb[6]) < 1e-9 and abs(ra[7] - rb[7]) < 1e-9
