@@ -10,8 +10,8 @@ from collections.abc import Iterable, Iterator
 import pyarrow as pa
 
 # Text handled at once inside a task. Several NumPy arrays of eight bytes per
-# character exist at the same time, so this keeps a task near 200 MB.
-SLICE_BYTES = 3 << 20
+# character exist at the same time, so this keeps a task well under 100 MB.
+SLICE_BYTES = 1 << 20
 
 
 def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text",

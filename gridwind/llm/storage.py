@@ -22,4 +22,4 @@ def landed(df: DataFrame, name: str) -> DataFrame:
 
 def bound_batches(spark) -> None:
     """Bound the bytes, not only the rows, of the batches sent to Python tasks."""
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(16 << 20))
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(4 << 20))

@@ -29,7 +29,7 @@ WHITE_SPACE = (*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x20
                0x2029, 0x202F, 0x205F, 0x3000)
 
 # Distinct words whose ids a worker remembers, about 40 bytes each; emptied when full.
-REMEMBERED_WORDS = 1_500_000
+REMEMBERED_WORDS = 1_000_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
