@@ -41,12 +41,11 @@ def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
     return tuple(np.cumprod(np.full(1 << bits, x, np.uint64)) for x in (odd, pow(odd, -1, 1 << 64)))
 
 
-def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each span of bytes, from prefix sums over all bytes."""
-    power, inverse = _powers(max(16, len(data).bit_length()))
-    table = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-    total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(table[data] * power[:len(data)], out=total[1:])
+def span_hashes_of(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each span of 64-bit values, from prefix sums over all of them."""
+    power, inverse = _powers(max(16, len(values).bit_length()))
+    total = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * power[:len(values)], out=total[1:])
     return mix((total[ends] - total[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
 
 
@@ -77,7 +76,8 @@ def shingle_units(batch: pa.RecordBatch, column: str = "text") -> tuple[np.ndarr
     stop |= first
     stops = np.flatnonzero(stop)
     ends = stops[np.searchsorted(stops, starts, side="right")] if len(starts) else starts
-    word = span_hashes(data, starts, ends)
+    table = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+    word = span_hashes_of(table[data], starts, ends)
     # Words of each document, and its number of shingles.
     from_ = np.searchsorted(starts, at)
     words = np.diff(from_)
@@ -173,23 +173,6 @@ def _unit_sets(docs: DataFrame) -> DataFrame:
         collect, "id long, units binary")
 
 
-def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose weighted Jaccard similarity reaches the threshold."""
-    def check(batches):
-        for batch in batches:
-            keep = []
-            for x, y in zip(batch.column("x"), batch.column("y")):
-                x, y = (np.frombuffer(v.as_buffer(), "<u4") for v in (x, y))
-                both = np.concatenate([x, y])
-                both.sort()
-                shared = np.count_nonzero(both[1:] == both[:-1])
-                keep.append(shared >= SIMILARITY * (len(both) - shared))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
-    return pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b").mapInArrow(
-        check, "a long, b long")
-
-
 def near_copies(docs: DataFrame) -> DataFrame:
     """The group of near copies of every document: doc_id, component_id, kept.
 
@@ -207,7 +190,7 @@ def near_copies(docs: DataFrame) -> DataFrame:
     members = landed(members.join(several.select("bucket"), "bucket", "left_semi"), "members")
     wanted = members.select(F.col("id").alias("doc_id")).distinct()
     sets = landed(_unit_sets(docs.join(wanted, "doc_id", "left_semi")), "units")
-    groups = components(linked_pairs(members, lambda pairs: _similar(pairs, sets)))
+    groups = components(linked_pairs(members, sets, SIMILARITY))
     return signed.select("doc_id", "content").join(firsts, "content", "left").join(
         groups.withColumnRenamed("id", "first"), "first", "left").select(
         "doc_id", F.coalesce("component", "first", "doc_id").alias("component_id")).withColumn(

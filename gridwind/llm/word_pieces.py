@@ -66,7 +66,7 @@ def _classes() -> np.ndarray:
 
 
 @once_per_worker
-def _values() -> np.ndarray:
+def code_values() -> np.ndarray:
     """A mixed 64-bit value per code point."""
     x = np.arange(1, 0x110001, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -118,7 +118,7 @@ def word_keys(codes: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """A 64-bit hash per word, from prefix sums over the whole slice."""
     n = len(codes)
     power, inverse = _powers(max(16, int(n).bit_length()))
-    value = _values()[codes]
+    value = code_values()[codes]
     value *= power[:n]
     total = np.zeros(n + 1, np.uint64)
     np.cumsum(value, out=total[1:])
