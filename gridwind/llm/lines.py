@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from gridwind.functions.joins import bounded_broadcast
 from gridwind.llm.batches import text_slices, texts_of
 from gridwind.llm.linking import components, linked_pairs
 from gridwind.llm.near_copies import band_keys, mix, span_hashes_of
@@ -99,12 +100,12 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     lines = landed(signed_lines(docs), "lines")
     spot = F.struct("doc_id", "line")
     distinct = lines.groupBy("id").agg(F.min(spot).alias("first"))
-    # Every copy of a line has the same buckets; those of the first stand for all.
-    own = lines.join(distinct.select("first.*", "id"), ["doc_id", "line", "id"], "left_semi")
-    members = own.select(F.explode("buckets").alias("bucket"), "id")
-    several = members.groupBy("bucket").agg(F.min("id").alias("_a"), F.max("id").alias("_b"))
-    members = landed(members.join(several.where("_a < _b").select("bucket"), "bucket", "left_semi"),
-                     "members")
+    # Copies of a line share its id and buckets, so they meet nobody by themselves.
+    every = lines.select(F.explode("buckets").alias("bucket"), "id")
+    several = landed(every.groupBy("bucket").agg(F.min("id").alias("_a"), F.max("id").alias("_b"))
+                     .where("_a < _b").select("bucket"), "crowded")
+    crowded = bounded_broadcast(several, several.count())
+    members = landed(every.join(crowded, "bucket", "left_semi").distinct(), "members")
     wanted = distinct.join(members.select("id").distinct(), "id", "left_semi").select("first.*", "id")
     sets = landed(_shingle_sets(docs, wanted), "shingles")
     groups = components(linked_pairs(members, sets, SIMILARITY))
