@@ -153,10 +153,10 @@ def learn_rules(rows: DataFrame, max_rules: int = 8, max_conditions: int = 4,
 
 def verdict(rules: list[Rule]) -> Column:
     """The decision list as one expression: false at the first rule that holds, else true."""
-    cases = None
+    cases = F
     for rule in rules:
-        cases = (cases or F).when(_holds(rule), F.lit(False))
-    return F.lit(True) if cases is None else cases.otherwise(F.lit(True))
+        cases = cases.when(_holds(rule), F.lit(False))
+    return cases.otherwise(F.lit(True)) if rules else F.lit(True)
 
 
 def labelled_statistics(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
