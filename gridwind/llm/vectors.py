@@ -43,7 +43,9 @@ def passed_filters(vectors: np.ndarray) -> np.ndarray:
 
 
 def _unit(column) -> np.ndarray:
-    x = np.array(column.to_pylist(), np.float64)
+    """Vectors of a list column as rows of length one."""
+    column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
+    x = column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
@@ -78,19 +80,23 @@ def _count_block(rows: pa.Table) -> pa.Table:
     before = np.packbits(np.arange(bits.shape[1] * 8) < filter_[0])
     bits = (bits & before)[:, :int(filter_[0]) // 8 + 1]
     x = _unit(rows.column("embedding"))
-    links, joined = np.zeros(len(ids), np.int64), np.arange(len(ids))
-    pairs = []
-    for i in np.flatnonzero(block == first[0]):
-        others = np.flatnonzero((x @ x[i] >= COSINE) & (block == second[0]))
-        if first[0] == second[0]:
-            others = others[others > i]
-        others = others[~(bits[others] & bits[i]).any(axis=1)]
-        links[others] += weight[i]
-        links[i] += weight[others].sum()
-        for group in np.unique(joined[others]):
-            if group != joined[i]:
-                pairs.append((ids[i], ids[group]))
-                joined[joined == group] = joined[i]
+    one, two = np.flatnonzero(block == first[0]), np.flatnonzero(block == second[0])
+    i, j = np.nonzero(x[one] @ x[two].T >= COSINE)
+    i, j = one[i], two[j]
+    if first[0] == second[0]:
+        i, j = i[i < j], j[i < j]
+    new = np.concatenate([~(bits[i[k:k + 100_000]] & bits[j[k:k + 100_000]]).any(axis=1)
+                          for k in range(0, max(1, len(i)), 100_000)])
+    i, j = i[new], j[new]
+    links = np.zeros(len(ids), np.int64)
+    np.add.at(links, i, weight[j])
+    np.add.at(links, j, weight[i])
+    joined, pairs = np.arange(len(ids)), []
+    for k in np.unique(i):
+        for group in np.unique(joined[j[i == k]]):
+            if group != joined[k]:
+                pairs.append((ids[k], ids[group]))
+                joined[joined == group] = joined[k]
     some = np.flatnonzero(links)
     return pa.table({"a": pa.array([*ids[some], *(a for a, _ in pairs)], pa.int64()),
                      "b": pa.array([*[None] * len(some), *(b for _, b in pairs)], pa.int64()),
