@@ -4,7 +4,7 @@ A frame is one sample's grid as a flat ``array<float>`` in (channel, y, x)
 order, with ``h`` rows (y = 0 northernmost) and ``w`` columns (x = 0
 westernmost). Cells are gathered by one aggregate on the sample key (the
 cell rows are already partitioned by it) and scattered into position with a
-map lookup, so absent positions are explicit and nothing is sorted.
+position by position, so absent positions are explicit.
 """
 
 from __future__ import annotations
@@ -27,13 +27,30 @@ def with_grid_shape(cells: DataFrame, domains: DataFrame) -> DataFrame:
                                                  F.col("n_lon").alias("_w"))), "domain")
 
 
-def _lookup(field: str, fill: Column | None):
-    """Element function for ``transform``: the value of ``field`` at a
-    position of the packed map ``_m`` (``fill`` when absent or null)."""
-    def at(p: Column) -> Column:
-        v = F.element_at(F.col("_m"), p)[field].cast("float")
+def _value(field: str, fill: Column | None):
+    """Element function for ``transform``: ``field`` of a position (``fill``
+    when the position has no cell or a null value)."""
+    def of(entry: Column) -> Column:
+        v = entry["v"][field].cast("float")
         return v if fill is None else F.coalesce(v, fill)
-    return at
+    return of
+
+
+def _on_grid() -> Column:
+    """Cells inside their grid; points off the grid are ignored."""
+    return (F.col("y") >= 0) & (F.col("x") >= 0) & (F.col("y") < F.col("_h")) & (
+        F.col("x") < F.col("_w"))
+
+
+def _dense(entries: str, size: Column) -> Column:
+    """All positions below ``size`` in order, from entries (p, v) in any order;
+    positions without an entry get a null ``v``. One sort, so a frame costs
+    n log n in its cells."""
+    held = F.col(entries)
+    absent = F.array_except(F.sequence(F.lit(0), size - 1), F.transform(held, lambda e: e["p"]))
+    nothing = F.when(F.lit(False), F.get(held, F.lit(0))["v"])
+    return F.sort_array(F.concat(held, F.transform(
+        absent, lambda p: F.struct(p.alias("p"), nothing.alias("v")))))
 
 
 def gather_frames(cells: DataFrame, key: list[str],
@@ -49,18 +66,18 @@ def gather_frames(cells: DataFrame, key: list[str],
     partitioning the cells already have).
     """
     value_cols = sorted({c for cols, _ in outputs.values() for c in cols})
-    packed = cells.groupBy(*key).agg(
+    packed = cells.where(_on_grid()).groupBy(*key).agg(
         *[F.first(c).alias(c) for c in (carry or [])],
-        F.map_from_entries(F.collect_list(F.struct(
-            (F.col("y") * F.col("_w") + F.col("x")).alias("p"),
-            F.struct(*value_cols).alias("v")))).alias("_m"),
+        F.collect_list(F.struct(
+            (F.col("y") * F.col("_w") + F.col("x")).cast("int").alias("p"),
+            F.struct(*value_cols).alias("v"))).alias("_m"),
         F.first("_h").alias("h"), F.first("_w").alias("w"))
-    positions = F.sequence(F.lit(0), F.col("h") * F.col("w") - 1)
-    cols = {"cells": F.array_sort(F.map_keys("_m"))}
+    packed = packed.withColumn("_d", _dense("_m", (F.col("h") * F.col("w")).cast("int")))
+    cols = {"cells": F.sort_array(F.transform("_m", lambda e: e["p"]))}
     for name, (channels, fill) in outputs.items():
         arrays = []
         for c in channels:
-            arrays.append(F.transform(positions, _lookup(c, fill)))
+            arrays.append(F.transform("_d", _value(c, fill)))
         cols[name] = F.concat(*arrays) if len(arrays) > 1 else arrays[0]
     return packed.withColumns(cols).drop("_m")
 
@@ -201,15 +218,15 @@ def tiles_from_cells(cells: DataFrame, key: list[str],
     local = (y - F.col("wy0")) * F.col("ww") + (x - F.col("wx0"))
     value_cols = sorted({c for cols, _ in outputs.values() for c in cols})
     packed = sent.groupBy(*key, "y0", "x0").agg(
-        F.map_from_entries(F.collect_list(F.struct(
-            local.alias("p"), F.struct(*value_cols).alias("v")))).alias("_m"),
+        F.collect_list(F.struct(
+            local.cast("int").alias("p"), F.struct(*value_cols).alias("v"))).alias("_m"),
         F.sort_array(F.collect_list(F.when(in_core, local))).alias("core_cells"),
         *[F.first(c).alias(c) for c in ("ch", "cw", "wy0", "wx0", "wh", "ww")],
         F.first("_h").alias("h"), F.first("_w").alias("w"))
-    positions = F.sequence(F.lit(0), F.col("wh") * F.col("ww") - 1)
+    packed = packed.withColumn("_d", _dense("_m", (F.col("wh") * F.col("ww")).cast("int")))
     arrays = {}
     for name, (channels, fill) in outputs.items():
-        parts = [F.transform(positions, _lookup(c, fill)) for c in channels]
+        parts = [F.transform("_d", _value(c, fill)) for c in channels]
         arrays[name] = F.concat(*parts) if len(parts) > 1 else parts[0]
     return packed.select(*key, "h", "w", "y0", "x0", "ch", "cw", "wy0", "wx0", "wh", "ww",
                          *[a.alias(n) for n, a in arrays.items()], "core_cells")

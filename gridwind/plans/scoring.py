@@ -165,8 +165,9 @@ def evaluate_mse(spark: SparkSession, data_dir: str) -> DataFrame:
     t = GridTables(spark, data_dir)
     n, s = _pair_terms(PRED, TARGET)
     cells = scored_cells(t, RESIDUAL_MODEL).withColumns({"_n": n, "_s": s})
-    return cells.groupBy("split").agg(F.sum("_n").cast("long").alias("n_values"),
-                                      (F.sum("_s") / F.sum("_n")).alias("mse"))
+    return cells.where(F.col("split").isNotNull()).groupBy("split").agg(
+        F.sum("_n").cast("long").alias("n_values"),
+        F.try_divide(F.sum("_s"), F.sum("_n")).alias("mse"))
 
 
 def evaluate_custom_loss(spark: SparkSession, data_dir: str,
@@ -178,7 +179,7 @@ def evaluate_custom_loss(spark: SparkSession, data_dir: str,
     n, s = _pair_terms(PRED, TARGET, criterion=crit)
     cells = scored_cells(t, RESIDUAL_MODEL, ("val", "test")).withColumns({"_n": n, "_s": s})
     return cells.groupBy("split").agg(F.sum("_n").cast("long").alias("n_values"),
-                                      (F.sum("_s") / F.sum("_n")).alias("loss"))
+                                      F.try_divide(F.sum("_s"), F.sum("_n")).alias("loss"))
 
 
 def _model_and_input(cells: DataFrame) -> dict[str, Column]:
@@ -199,7 +200,7 @@ def mse_per_channel(spark: SparkSession, data_dir: str) -> DataFrame:
             F.when(ok, _sq(F.col(PRED[i]), F.col(TARGET[i]))).alias("_em"),
             F.when(ok, _sq(F.col(RAW[i]), F.col(TARGET[i]))).alias("_ei")))
     both = parts[0].unionByName(parts[1])
-    return both.groupBy("split", "variable").agg(
+    return both.where(F.col("split").isNotNull()).groupBy("split", "variable").agg(
         F.count(F.when(F.col("_ok"), 1)).alias("n_values"),
         F.avg("_em").alias("mse_model"), F.avg("_ei").alias("mse_input"))
 
@@ -211,8 +212,8 @@ def model_skill_by_domain(spark: SparkSession, data_dir: str) -> DataFrame:
     cells = cells.withColumns(_model_and_input(cells))
     agg = cells.groupBy("domain").agg(
         F.sum("_n").cast("long").alias("n_values"),
-        (F.sum("_sm") / F.sum("_n")).alias("mse_model"),
-        (F.sum("_si") / F.sum("_n")).alias("mse_input"))
+        F.try_divide(F.sum("_sm"), F.sum("_n")).alias("mse_model"),
+        F.try_divide(F.sum("_si"), F.sum("_n")).alias("mse_input"))
     return agg.withColumn("skill", F.when(F.col("mse_input") != 0,
                                           1 - F.col("mse_model") / F.col("mse_input")))
 
@@ -222,10 +223,10 @@ def seasonal_error(spark: SparkSession, data_dir: str) -> DataFrame:
     t = GridTables(spark, data_dir)
     cells = scored_cells(t, RESIDUAL_MODEL, with_raw=True)
     cells = cells.withColumns(_model_and_input(cells))
-    return cells.groupBy("split", F.month("valid_time").alias("month")).agg(
+    return cells.where(F.col("split").isNotNull()).groupBy("split", F.month("valid_time").alias("month")).agg(
         F.sum("_n").cast("long").alias("n_values"),
-        (F.sum("_si") / F.sum("_n")).alias("mse_input"),
-        (F.sum("_sm") / F.sum("_n")).alias("mse_model"))
+        F.try_divide(F.sum("_si"), F.sum("_n")).alias("mse_input"),
+        F.try_divide(F.sum("_sm"), F.sum("_n")).alias("mse_model"))
 
 
 def epoch_loss(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -242,7 +243,7 @@ def epoch_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     per_batch = (per_sample.join(batches, SAMPLE_KEY)
                  .groupBy("split", "domain", "batch").agg(
                      F.count(F.lit(1)).alias("size"),
-                     (F.sum("_s") / F.sum("_n")).alias("loss")))
+                     F.try_divide(F.sum("_s"), F.sum("_n")).alias("loss")))
     return per_batch.groupBy("split").agg(
         F.count(F.lit(1)).alias("n_batches"), F.sum("size").cast("long").alias("n_samples"),
         (F.sum(F.col("loss") * F.col("size")) / F.sum("size")).alias("loss"))
