@@ -3,8 +3,8 @@
 A frame is one sample's grid as a flat ``array<float>`` in (channel, y, x)
 order, with ``h`` rows (y = 0 northernmost) and ``w`` columns (x = 0
 westernmost). Cells are gathered by one aggregate on the sample key (the
-cell rows are already partitioned by it) and scattered into position with a
-position by position, so absent positions are explicit.
+cell rows are already partitioned by it) and merged with the positions that no
+cell fills, so absent positions are explicit.
 """
 
 from __future__ import annotations
