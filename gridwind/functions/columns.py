@@ -34,10 +34,6 @@ def split_of_year(year: Column | str) -> Column:
     return expr
 
 
-def year_of_split(split: str) -> int:
-    return {v: k for k, v in SPLIT_YEARS.items()}[split]
-
-
 def grid_row(latitude: Column, lat_north: Column, step_deg: Column) -> Column:
     """Row index y of a latitude on a grid whose row 0 lies at lat_north."""
     return F.round((lat_north - latitude) / step_deg).cast("int")

@@ -42,6 +42,11 @@ def _on_grid() -> Column:
         F.col("x") < F.col("_w"))
 
 
+def inside_grid(cells: DataFrame, domains: DataFrame) -> DataFrame:
+    """The cells without those off their domain's grid."""
+    return with_grid_shape(cells, domains).where(_on_grid()).drop("_h", "_w")
+
+
 def _dense(entries: str, size: Column) -> Column:
     """All positions below ``size`` in order, from entries (p, v) in any order;
     positions without an entry get a null ``v``. One sort, so a frame costs
@@ -123,16 +128,6 @@ def explode_cells(frames: DataFrame, keep: list[str],
         *[channel_at(a, ch, F.col("_p"), hw).alias(name) for name, (a, ch) in values.items()])
 
 
-def target_frames(t: GridTables, cells: DataFrame) -> DataFrame:
-    """pack_frames: per file and time, u10 then v10 as NaN-filled arrays,
-    with the number of missing elements."""
-    nan = F.lit(float("nan")).cast("float")
-    frames = gather_frames(with_grid_shape(cells, t.grid_domains), ["file_id", "valid_time"],
-                           {"data": (["u10", "v10"], nan)})
-    return frames.withColumn(
-        "n_missing", F.size(F.filter("data", lambda v: F.isnan(v))).cast("int"))
-
-
 def tiles(frames: DataFrame, core: int, halo: int, keep: list[str],
           array_col: str = "x", channels: int = 3) -> DataFrame:
     """Cut frames into ``core``-sized cores that partition the grid, each with
@@ -184,7 +179,7 @@ def tiles(frames: DataFrame, core: int, halo: int, keep: list[str],
 
 def tiles_from_cells(cells: DataFrame, key: list[str],
                      outputs: dict[str, tuple[list[str], Column | None]],
-                     core: int, halo: int) -> DataFrame:
+                     core: int, halo: int, every_tile: bool = False) -> DataFrame:
     """Tiles built directly from cells, without whole-frame rows.
 
     Every cell is sent to each tile whose window (core widened by ``halo``,
@@ -196,6 +191,7 @@ def tiles_from_cells(cells: DataFrame, key: list[str],
     positions of the cells inside the core. ``cells`` needs ``y``, ``x``,
     ``_h`` and ``_w``. Cells are partitioned by sample, so the aggregate
     needs no further shuffle, and no row ever holds more than one window.
+    ``every_tile`` also returns the tiles of a sample whose windows hold no cell.
     """
     y, x, h, w = F.col("y"), F.col("x"), F.col("_h"), F.col("_w")
 
@@ -204,8 +200,16 @@ def tiles_from_cells(cells: DataFrame, key: list[str],
         hi = F.least(F.ceil(n / core).cast("int") - 1, F.floor((v + halo) / core).cast("int"))
         return F.sequence(lo, hi)
 
+    cells = cells.where(_on_grid())
     sent = (cells.withColumn("_ty", F.explode(tile_range(y, h)))
             .withColumn("_tx", F.explode(tile_range(x, w))))
+    if every_tile:
+        def all_tiles(n: Column) -> Column:
+            return F.explode(F.sequence(F.lit(0), F.ceil(n / core).cast("int") - 1))
+        # A row without a position for each tile keeps the empty ones.
+        sent = sent.unionByName(
+            cells.select(*key, "_h", "_w").distinct().withColumn("_ty", all_tiles(h))
+            .withColumn("_tx", all_tiles(w)), allowMissingColumns=True)
     y0, x0 = F.col("_ty") * core, F.col("_tx") * core
     ch, cw = F.least(F.lit(core), h - y0), F.least(F.lit(core), w - x0)
     wy0, wx0 = F.greatest(F.lit(0), y0 - halo), F.greatest(F.lit(0), x0 - halo)
@@ -218,8 +222,8 @@ def tiles_from_cells(cells: DataFrame, key: list[str],
     local = (y - F.col("wy0")) * F.col("ww") + (x - F.col("wx0"))
     value_cols = sorted({c for cols, _ in outputs.values() for c in cols})
     packed = sent.groupBy(*key, "y0", "x0").agg(
-        F.collect_list(F.struct(
-            local.cast("int").alias("p"), F.struct(*value_cols).alias("v"))).alias("_m"),
+        F.collect_list(F.when(local.isNotNull(), F.struct(
+            local.cast("int").alias("p"), F.struct(*value_cols).alias("v")))).alias("_m"),
         F.sort_array(F.collect_list(F.when(in_core, local))).alias("core_cells"),
         *[F.first(c).alias(c) for c in ("ch", "cw", "wy0", "wx0", "wh", "ww")],
         F.first("_h").alias("h"), F.first("_w").alias("w"))

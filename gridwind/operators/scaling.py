@@ -9,7 +9,7 @@ applied as constants in a projection.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -39,14 +39,10 @@ def moments(df: DataFrame, columns: dict[str, str]) -> DataFrame:
         v = nan_to_null(F.col(c).cast("double"))
         aggs += [F.count(v).alias(f"{name}__n"), F.avg(v).alias(f"{name}__mean"),
                  F.stddev_pop(v).alias(f"{name}__sd")]
-    row = df.agg(*aggs)
-    parts = [row.select(F.lit(name).alias("variable"), F.col(f"{name}__n").alias("n"),
-                        F.col(f"{name}__mean").alias("mean"), F.col(f"{name}__sd").alias("sd"))
-             for name in columns]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return df.agg(*aggs).select(F.inline(F.array(*[
+        F.struct(F.lit(name).alias("variable"), F.col(f"{name}__n").alias("n"),
+                 F.col(f"{name}__mean").alias("mean"), F.col(f"{name}__sd").alias("sd"))
+        for name in columns])))
 
 
 def training_input_stats(t: GridTables) -> DataFrame:
@@ -125,8 +121,3 @@ def standardized_cells(t: GridTables, stats: DataFrame | None = None,
     cells = static_cells(t)
     out = standardize(cells, stats)
     return out.select(*STD_COLUMNS, *(keep or []))
-
-
-def stats_from_rows(spark: SparkSession, rows: list[tuple]) -> DataFrame:
-    """A statistics table from (variable, n, mean, sd) tuples."""
-    return spark.createDataFrame(rows, STATS_SCHEMA)

@@ -66,34 +66,3 @@ def mix_channels(cells: DataFrame, channels: list[str], weights: np.ndarray,
     return cells.withColumns({
         f"{out_prefix}{o}": F.when(~any_null, _linear(weights[o], vals) + F.lit(float(bias[o])))
         for o in range(weights.shape[0])})
-
-
-def channel_sums(arr: str, channel: int, hw: Column) -> tuple[Column, Column]:
-    """Sum and sum of squares (double) of one channel of a channel-first array."""
-    part = F.slice(F.col(arr), F.lit(channel) * hw + 1, hw)
-    s = F.aggregate(part, F.lit(0.0), lambda acc, v: acc + v.cast("double"))
-    s2 = F.aggregate(part, F.lit(0.0), lambda acc, v: acc + v.cast("double") * v.cast("double"))
-    return s, s2
-
-
-def batch_moments(frames: DataFrame, batch_key: list[str], arr: str,
-                  channels: int) -> DataFrame:
-    """Per batch and channel: mean and population variance over all samples
-    and positions, from per-frame partial sums (one row per frame crosses
-    the shuffle, not one per cell)."""
-    hw = F.col("h") * F.col("w")
-    parts = {}
-    for c in range(channels):
-        s, s2 = channel_sums(arr, c, hw)
-        parts[f"_s{c}"] = s
-        parts[f"_q{c}"] = s2
-    per_frame = frames.select(*batch_key, hw.cast("long").alias("_n"), *[
-        v.alias(k) for k, v in parts.items()])
-    agg = per_frame.groupBy(*batch_key).agg(
-        F.sum("_n").alias("_n"), *[F.sum(k).alias(k) for k in parts])
-    cols = []
-    for c in range(channels):
-        mean = F.col(f"_s{c}") / F.col("_n")
-        var = F.greatest(F.col(f"_q{c}") / F.col("_n") - mean * mean, F.lit(0.0))
-        cols += [mean.alias(f"mu{c}"), var.alias(f"var{c}")]
-    return agg.select(*batch_key, *cols)

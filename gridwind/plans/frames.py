@@ -91,7 +91,8 @@ def tile_frames(spark: SparkSession, data_dir: str, core: int = TILE_CORE,
     t = GridTables(spark, data_dir)
     cells = FR.with_grid_shape(standardized_cells(t), t.grid_domains)
     tiled = FR.tiles_from_cells(
-        cells, CELL_KEY, {"data": (list(FR.X_CHANNELS), F.lit(0.0).cast("float"))}, core, halo)
+        cells, CELL_KEY, {"data": (list(FR.X_CHANNELS), F.lit(0.0).cast("float"))}, core, halo,
+        every_tile=True)
     return tiled.select(*CELL_KEY, "y0", "x0", "ch", "cw", "wy0", "wx0", "wh", "ww", "data")
 
 
@@ -107,7 +108,8 @@ def normalize_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     t = GridTables(spark, data_dir)
     keys = S.sample_keys(t).where(F.col("split") == "test")
     batches = S.ordered_batches_of(keys, t.n_files).select(*SAMPLE_KEY, "batch")
-    cells = standardized_cells(t).where(F.col("split") == "test").withColumns(
+    test = standardized_cells(t).where(F.col("split") == "test")
+    cells = FR.inside_grid(test, t.grid_domains).withColumns(
         {f"_v{c}": F.coalesce(F.col(name), F.lit(0.0)) for c, name in enumerate(FR.X_CHANNELS)})
     sums = cells.groupBy(*SAMPLE_KEY).agg(*[
         a for c in range(3) for a in (F.sum(f"_v{c}").alias(f"_s{c}"),
@@ -149,7 +151,7 @@ def fixed_taps(layer: int, n_out: int, n_in: int, k: int) -> tuple[np.ndarray, n
 
 def _filter(t: GridTables, layer: int, k: int, dilation: int) -> DataFrame:
     w, b = fixed_taps(layer, 2, 3, k)
-    cells = static_cells(t)
+    cells = FR.inside_grid(static_cells(t), t.grid_domains)
     return SP.neighbourhood_sum(cells, CELL_KEY, ["u10_in", "v10_in", "land_mask"], w, b,
                                 dilation)
 

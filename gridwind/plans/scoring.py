@@ -21,6 +21,7 @@ from ..operators import networks as N
 from ..operators.pairing import SAMPLE_KEY
 from ..operators.scaling import standardized_cells
 from ..session import job_dir
+from ..sources.sinks import write_run
 from ..sources.tables import GridTables
 from .training_set import first_batch_keys
 
@@ -192,14 +193,14 @@ def mse_per_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per split and variable: checkpoint and raw-input MSE over the same cells."""
     t = GridTables(spark, data_dir)
     cells = scored_cells(t, RESIDUAL_MODEL, with_raw=True)
-    parts = []
+    errors = []
     for i, var in enumerate(("u10", "v10")):
         ok = F.col(TARGET[i]).isNotNull() & F.col(RAW[i]).isNotNull()
-        parts.append(cells.select(
-            "split", F.lit(var).alias("variable"), ok.alias("_ok"),
+        errors.append(F.struct(
+            F.lit(var).alias("variable"), ok.alias("_ok"),
             F.when(ok, _sq(F.col(PRED[i]), F.col(TARGET[i]))).alias("_em"),
             F.when(ok, _sq(F.col(RAW[i]), F.col(TARGET[i]))).alias("_ei")))
-    both = parts[0].unionByName(parts[1])
+    both = cells.select("split", F.inline(F.array(*errors)))
     return both.where(F.col("split").isNotNull()).groupBy("split", "variable").agg(
         F.count(F.when(F.col("_ok"), 1)).alias("n_values"),
         F.avg("_em").alias("mse_model"), F.avg("_ei").alias("mse_input"))
@@ -282,17 +283,15 @@ def _prediction_cells_with_inputs(t: GridTables, samples: DataFrame | None = Non
                         spec=spec, weights=weights)
 
 
-def _write_grids(df: DataFrame, path: str, partition_by: list[str]) -> None:
+def _write_grids(df: DataFrame, path: str, partition_by: list[str]) -> DataFrame:
     """One output folder per partition key, rows by time, latitude
-    descending, then longitude; reruns replace the partitions they write.
+    descending, then longitude; returns what this run wrote.
 
     Range partitioning on the folder key and time lets a large folder be
     written by several tasks as consecutive time ranges."""
     order = ["valid_time", F.col("latitude").desc(), "longitude"]
-    (df.repartitionByRange(*partition_by, "valid_time")
-     .sortWithinPartitions(*partition_by, *order)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_by).parquet(path))
+    ranged = df.repartitionByRange(*partition_by, "valid_time")
+    return write_run(ranged.sortWithinPartitions(*partition_by, *order), path, partition_by)
 
 
 def first_test_batch_outputs(t: GridTables, out: str, spec: dict | None = None,
@@ -327,24 +326,20 @@ def export_grids(spark: SparkSession, data_dir: str) -> DataFrame:
     t = GridTables(spark, data_dir)
     cells = with_coordinates(_prediction_cells_with_inputs(t, splits=("test",)), t)
     key = ["member", "domain", "year", "valid_time", "latitude", "longitude"]
-    d = "double"
-    roles = [
-        cells.select(F.lit("input").alias("role"), *key, F.col("u10_std").alias("u10"),
-                     F.col("v10_std").alias("v10"), F.col("land_mask_std").alias("land_mask")),
-        cells.select(F.lit("target").alias("role"), *key,
-                     F.col("u10_target").cast(d).alias("u10"),
-                     F.col("v10_target").cast(d).alias("v10"),
-                     F.lit(None).cast(d).alias("land_mask")),
-        cells.select(F.lit("prediction").alias("role"), *key, F.col("u10_pred").alias("u10"),
-                     F.col("v10_pred").alias("v10"), F.lit(None).cast(d).alias("land_mask")),
-    ]
-    grids = roles[0].unionByName(roles[1]).unionByName(roles[2])
+    none = F.lit(None)
+
+    def values(role: str, u10: str, v10: str, land_mask: Column) -> Column:
+        return F.struct(F.lit(role).alias("role"), F.col(u10).cast("double").alias("u10"),
+                        F.col(v10).cast("double").alias("v10"),
+                        land_mask.cast("double").alias("land_mask"))
+
+    # Three rows from each scored cell, so the network runs once.
+    grids = cells.select(*key, F.inline(F.array(
+        values("input", "u10_std", "v10_std", F.col("land_mask_std")),
+        values("target", *TARGET, none), values("prediction", *PRED, none))))
     path = f"{job_dir(spark, 'export_grids', data_dir)}/grids"
-    _write_grids(grids, path, ["role", "member", "domain", "year"])
-    back = spark.read.parquet(path)
-    return back.select("role", F.col("member").cast("int"), "domain",
-                       F.col("year").cast("int"), "valid_time", "latitude", "longitude",
-                       "u10", "v10", "land_mask")
+    return _write_grids(grids.select("role", *key, "u10", "v10", "land_mask"), path,
+                        ["role", "member", "domain", "year"])
 
 
 def downscale_with_checkpoint(spark: SparkSession, data_dir: str,
@@ -353,16 +348,14 @@ def downscale_with_checkpoint(spark: SparkSession, data_dir: str,
     write the corrected grids, one output per member, domain and year.
 
     A checkpoint failing its checks is refused before any work starts.
-    Partitions are replaced on rerun, so a restart never doubles output."""
+    Each run writes its grids anew, so a restart never doubles output and pairs
+    that have failed since have none."""
     t = GridTables(spark, data_dir)
     cells = with_coordinates(scored_cells(t, model), t).select(
         "member", "domain", "year", "valid_time", "latitude", "longitude",
         F.col("u10_pred").alias("u10"), F.col("v10_pred").alias("v10"))
     path = f"{job_dir(spark, 'downscale_with_checkpoint', data_dir)}/corrected"
-    _write_grids(cells, path, ["member", "domain", "year"])
-    back = spark.read.parquet(path)
-    return back.select(F.col("member").cast("int"), "domain", F.col("year").cast("int"),
-                       "valid_time", "latitude", "longitude", "u10", "v10")
+    return _write_grids(cells, path, ["member", "domain", "year"])
 
 
 def apply_model(frames: DataFrame, model: Callable[[np.ndarray], np.ndarray],

@@ -60,14 +60,12 @@ def build_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Outputs in the job folder: ``manifest`` (every pair with its status),
     ``quarantine`` (failed pairs and rejected domains with the reason),
-    ``stats`` and ``samples``. Samples are written with dynamic partition
-    overwrite, so a rerun after a stop replaces them and never doubles them.
+    ``stats`` and ``samples``. Each run writes its tables anew, so a rerun never
+    doubles samples or keeps those of pairs that have failed since.
     """
     t = GridTables(spark, data_dir)
     out = job_dir(spark, "build_training_set", data_dir)
-    m = P.manifest(t)
-    sinks.replace_partitions(m, f"{out}/manifest", [])
-    manifest = spark.read.parquet(f"{out}/manifest")
+    manifest = sinks.write_run(P.manifest(t), f"{out}/manifest")
     axes = P.static_axes_report(t)
     failed_pairs = manifest.where(F.col("status") != "ok").select(
         F.lit("pair").alias("kind"), "domain", "member", "year",
@@ -76,12 +74,11 @@ def build_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit("domain").alias("kind"), "domain", F.lit(None).cast("int").alias("member"),
         F.lit(None).cast("int").alias("year"),
         F.when(~F.col("has_axes"), "unknown_domain").otherwise("axes_mismatch").alias("reason"))
-    sinks.replace_partitions(failed_pairs.unionByName(failed_domains), f"{out}/quarantine", [])
+    sinks.write_run(failed_pairs.unionByName(failed_domains), f"{out}/quarantine")
     stats = SC.save_stats(SC.input_stats(t), f"{out}/stats")
-    frames = training_frames(t, stats).drop("cells")
-    sinks.replace_partitions(frames, f"{out}/samples", ["split"],
-                             sort_within=["domain", "member", "valid_time"])
-    return sinks.read_back(spark, f"{out}/samples", frames.schema)
+    frames = training_frames(t, stats).drop("cells").hint("rebalance", "split")
+    return sinks.write_run(frames.sortWithinPartitions("split", "domain", "member", "valid_time"),
+                           f"{out}/samples", ["split"])
 
 
 def count_samples(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,35 +2,34 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
-def replace_partitions(df: DataFrame, path: str, partition_by: list[str],
-                       sort_within: list[str] | None = None) -> None:
-    """Write ``df`` to ``path`` as Parquet, replacing what a previous run wrote.
+def write_run(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write ``df`` as Parquet to a new folder under ``path`` and read it back.
 
-    With partition columns only the partitions present in ``df`` are
-    replaced (dynamic overwrite), so a restarted job rewrites exactly its own
-    outputs and a rerun never doubles rows. Rows are rebalanced on the
-    partition columns, so adaptive execution writes each partition with few
-    files and still splits a partition that holds most rows across tasks.
+    Every run has a folder of its own, named by its time. Nothing that only an
+    earlier run produced is in the result, and a run that stops half-way leaves
+    the earlier one whole.
     """
-    if partition_by:
-        df = df.hint("rebalance", *partition_by)
-    if sort_within:
-        df = df.sortWithinPartitions(*sort_within)
-    w = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(path)
-
-
-def read_back(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a written table with the columns, order and types it was written with."""
-    df = spark.read.parquet(path)
-    have = {f.name: f.dataType.simpleString() for f in df.schema.fields}
-    return df.select(*[
-        df[f.name] if have[f.name] == f.dataType.simpleString()
-        else df[f.name].cast(f.dataType).alias(f.name)
-        for f in schema.fields])
+    folder = f"{path}/{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}"
+    df.write.partitionBy(*partition_by).parquet(folder)
+    return _read(df.sparkSession, folder, df.schema)
+
+
+def read_latest(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """What the latest finished run wrote under ``path``."""
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    done = files.globStatus(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root, "*/_SUCCESS"))
+    if not done:
+        raise FileNotFoundError(f"no finished run under {path}")
+    return _read(spark, max(f.getPath().getParent().toString() for f in done), schema)
+
+
+def _read(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    return spark.read.schema(schema).parquet(folder).select(*schema.names)
