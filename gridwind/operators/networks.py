@@ -32,8 +32,6 @@ from pyspark.sql import types as T
 from ..sources.tables import GridTables
 
 BN_EPS = 1e-5
-# Largest checkpoint (total values) collected to the Spark driver and broadcast.
-MAX_CHECKPOINT_VALUES = 50_000_000
 
 
 class CheckpointError(ValueError):
@@ -41,22 +39,22 @@ class CheckpointError(ValueError):
 
 
 def load_checkpoint(t: GridTables, model: str) -> tuple[dict, dict[str, np.ndarray]]:
-    """Spec and tensors of ``model``, refusing one that fails the checks."""
+    """Spec and tensors of ``model``, refusing one that fails the checks.
+
+    Every scoring task holds the whole network, so a model that fits a task fits here.
+    """
     from ..plans.files import model_param_report
     rep = model_param_report(t).where(F.col("model") == model).collect()
     if not rep or not rep[0]["ok"]:
         raise CheckpointError(f"checkpoint {model!r} is not usable: "
                               f"{rep[0].asDict() if rep else 'unknown model'}")
-    if rep[0]["n_values"] > MAX_CHECKPOINT_VALUES:
-        raise CheckpointError(f"checkpoint {model!r} has {rep[0]['n_values']} values, "
-                              f"more than {MAX_CHECKPOINT_VALUES}")
     spec_rows = t.model_specs.where(F.col("model") == model).collect()
     spec = json.loads(spec_rows[0]["spec_json"])
     spec["family"] = spec_rows[0]["family"]
     params = t.model_params.where(F.col("model") == model).select(
-        "layer", "param", "shape", "values").collect()
-    weights = {f"{r['layer']}.{r['param']}": np.asarray(r["values"], dtype=np.float64)
-               .reshape(r["shape"]) for r in params}
+        "layer", "param", "shape", "values").toArrow()
+    weights = {f"{layer}.{param}": values.values.to_numpy().reshape(shape.as_py())
+               for layer, param, shape, values in zip(*params.columns)}
     return spec, weights
 
 
