@@ -77,7 +77,7 @@ def signed_lines(docs: DataFrame) -> DataFrame:
 
 
 def _shingle_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Sorted shingles of the wanted lines (doc_id, line, id)."""
+    """Sorted shingles of the wanted lines (doc_id, line, id), a stored table."""
     def collect(batches):
         for part in text_slices(batches):
             codes, doc, line, starts, ends = line_spans(texts_of(part))
@@ -90,7 +90,8 @@ def _shingle_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
                  pa.array([np.unique(x).tobytes() for x in np.split(shingles, begin[1:])][:len(pick)],
                           pa.binary())], ["id", "units"])
 
-    per_doc = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("line", "id")).alias("wanted"))
+    per_doc = bounded_broadcast(wanted.groupBy("doc_id").agg(
+        F.collect_list(F.struct("line", "id")).alias("wanted")), wanted.count())
     return docs.select(F.col("doc_id").cast("long"), "text").join(per_doc, "doc_id").select(
         "text", "wanted").mapInArrow(collect, "id long, units binary")
 
@@ -107,7 +108,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     crowded = bounded_broadcast(several, several.count())
     members = landed(every.join(crowded, "bucket", "left_semi").distinct(), "members")
     wanted = distinct.join(members.select("id").distinct(), "id", "left_semi").select("first.*", "id")
-    sets = landed(_shingle_sets(docs, wanted), "shingles")
+    sets = landed(_shingle_sets(docs, landed(wanted, "wanted")), "shingles")
     groups = components(linked_pairs(members, sets, SIMILARITY))
     grouped = lines.select("doc_id", "line", "id").join(groups, "id", "left").select(
         "doc_id", "line", F.coalesce("component", "id").alias("group"))
@@ -126,8 +127,10 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """
     docs = docs.drop("n_removed")
     names = docs.columns
-    gone = landed(repeated_lines(docs), "repeated").groupBy(F.col("doc_id").alias("_doc")).agg(
-        F.collect_list("line").alias("_gone"))
+    repeated = landed(repeated_lines(docs), "repeated")
+    # Sending the line numbers to the texts spares a shuffle of all texts while they are few.
+    gone = bounded_broadcast(repeated.groupBy(F.col("doc_id").alias("_doc")).agg(
+        F.collect_list("line").alias("_gone")), repeated.count())
 
     def cut(batches):
         for batch in batches:
