@@ -3,12 +3,13 @@
 A text is a TF-IDF vector of letter n-grams, normalised to length one. Each
 language is described by a few clustered centroids, since its texts differ in
 style. A text takes the language of the centroid with the highest cosine, and is
-rejected when even that one is too far away.
+rejected when even that one is too far away. How far is learned from the labelled texts
+and their beginnings, since short texts lie farther from any centroid than long ones.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,11 @@ from gridwind.llm.storage import bound_batches
 
 DIMENSIONS = 4096  # n-grams are hashed to this many features
 UNKNOWN = "und"
+# Labelled texts also count cut to so many characters when limits are learned.
+BEGINNINGS = (12, 25, 50, 100, 200, 400, 800)
+# A text is rejected when its cosine is under this share of what 95% of the labelled texts
+# of its language and richness reach, as texts from other sources differ more.
+SLACK = 0.4
 
 
 @once_per_worker
@@ -51,31 +57,45 @@ def ngram_counts(texts: list[str]) -> np.ndarray:
 
 @dataclass
 class CentroidModel:
-    """Centroids with their languages; ``weights`` are the features' IDF."""
+    """Centroids with their languages; ``weights`` are the features' IDF.
+
+    ``limits`` holds for each language the least cosine of its texts (second row) by
+    their number of different n-grams (first row).
+    """
 
     weights: np.ndarray
     centroids: np.ndarray
     languages: list[str]
+    limits: dict[str, np.ndarray] = field(default_factory=dict)
 
     def vectors(self, texts: list[str]) -> np.ndarray:
         x = np.log1p(ngram_counts(texts)) * self.weights
         return x / np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-12)
 
-    def nearest(self, texts: list[str]) -> tuple[list[str], np.ndarray]:
-        """Language and cosine of the nearest centroid, ``und`` and 0 for texts without letters."""
+    def nearest(self, texts: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
+        """Language and cosine of the nearest centroid, and the least cosine of texts like these.
+
+        Texts without letters get ``und`` and 0.
+        """
         if not self.languages:
-            return [UNKNOWN] * len(texts), np.zeros(len(texts))
+            return [UNKNOWN] * len(texts), np.zeros(len(texts)), np.zeros(len(texts))
         x = self.vectors(texts)
         cosine = x @ self.centroids.T
         best = cosine.argmax(axis=1)
         there = x.any(axis=1)
         score = np.where(there, np.clip(cosine[np.arange(len(x)), best], 0, 1), 0)
-        return ([self.languages[i] if t else UNKNOWN for i, t in zip(best, there)],
-                score.astype(np.float64))
+        names = [self.languages[i] if t else UNKNOWN for i, t in zip(best, there)]
+        least = [np.interp(n, *self.limits[name]) if name in self.limits else 0.0
+                 for name, n in zip(names, (x > 0).sum(axis=1))]
+        return names, score.astype(np.float64), np.array(least, np.float64)
 
 
 def _cluster(x: np.ndarray, k: int, rounds: int = 12) -> np.ndarray:
-    """Spherical k-means, started from vectors far from those already chosen."""
+    """Spherical k-means, started from vectors far from those already chosen.
+
+    Clusters of under 2% of the vectors are no style of the language but stray texts, often
+    in another language; they are left out and the rest is clustered anew.
+    """
     centers = x[:1]
     while len(centers) < min(k, len(x)):
         centers = np.vstack([centers, x[(x @ centers.T).max(axis=1).argmin()]])
@@ -84,7 +104,10 @@ def _cluster(x: np.ndarray, k: int, rounds: int = 12) -> np.ndarray:
         sums = np.stack([x[own == i].sum(axis=0) if (own == i).any() else c
                          for i, c in enumerate(centers)])
         centers = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-12)
-    return centers
+    own = (x @ centers.T).argmax(axis=1)
+    sizes = np.bincount(own, minlength=len(centers))
+    stray = (sizes > 0) & (sizes * 50 < len(x))
+    return _cluster(x[~stray[own]], k, rounds) if stray.any() else centers[sizes > 0]
 
 
 def fit_centroids(labelled: DataFrame, per_language: int = 400, clusters: int = 3) -> CentroidModel:
@@ -126,29 +149,78 @@ def fit_centroids(labelled: DataFrame, per_language: int = 400, clusters: int =
         own = _cluster(x[languages == language], clusters)
         centroids.append(own)
         names += [language] * len(own)
-    return CentroidModel(weights, np.vstack(centroids).astype(np.float32), names)
+    model = CentroidModel(weights, np.vstack(centroids).astype(np.float32), names)
+    # Each text's nearest centroid in its language, and the sums that these make up.
+    sums = np.zeros_like(model.centroids)
+    for language in sorted(set(languages)):
+        own = np.flatnonzero(np.array(names, object) == language)
+        mine = x[languages == language]
+        np.add.at(sums, own[(mine @ model.centroids[own].T).argmax(axis=1)], mine)
+    model.limits = _learn_limits(chosen, model, sums)
+    return model
 
 
-def identify_language(docs: DataFrame, model: CentroidModel, max_distance: float = 0.9,
+def _learn_limits(labelled: DataFrame, model: CentroidModel, sums: np.ndarray) -> dict[str, np.ndarray]:
+    """Least cosines by language and number of different n-grams.
+
+    Every text is compared as if the model had not seen it: its own vector is taken out of
+    ``sums``, the unscaled centroids, first.
+    """
+    names = np.array(model.languages, object)
+
+    def compare(batches):
+        for part in text_slices(batches):
+            out = []
+            for language, text in zip(part.column("lang").to_pylist(), texts_of(part)):
+                x = model.vectors([text, *(text[:n] for n in BEGINNINGS if n < len(text))])
+                own = np.flatnonzero(names == language)
+                home = own[(model.centroids[own] @ x[0]).argmax()]
+                rest = sums[home] - x[0]
+                size = np.linalg.norm(rest)
+                cosine = x @ model.centroids.T
+                cosine[:, home] = x @ rest / size if size > 1e-3 else 0
+                out += [(language, int(n), float(c)) for n, c in zip(
+                    (x > 0).sum(axis=1), cosine.max(axis=1)) if n]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, t) for c, t in zip(zip(*out) if out else ([], [], []),
+                                                (pa.string(), pa.int32(), pa.float64()))],
+                ["lang", "n", "cosine"])
+
+    seen = labelled.select("lang", "text").mapInArrow(
+        compare, "lang string, n int, cosine double").toArrow()
+    language = np.array(seen.column("lang").to_pylist(), object)
+    n, cosine = seen.column("n").to_numpy(), seen.column("cosine").to_numpy()
+    limits = {}
+    for name in set(language):
+        own = np.flatnonzero(language == name)
+        own = own[np.lexsort((cosine[own], n[own]))]
+        alike = np.array_split(own, max(1, len(own) // 100))
+        limits[name] = np.array([[np.median(n[i]) for i in alike],
+                                 [SLACK * np.quantile(cosine[i], 0.05) for i in alike]])
+    return limits
+
+
+def identify_language(docs: DataFrame, model: CentroidModel, max_distance: float | None = None,
                       keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """The ``keep`` columns with lang_pred, score and rejected, one row per document.
 
     ``lang_pred`` is the language of the nearest centroid and ``score`` its cosine;
     a null text or one without a letter gets ``und`` and 0. ``rejected`` marks those
-    and texts whose distance (1 - cosine) to every centroid exceeds
-    ``max_distance``, such as texts in a language that the model does not know.
-    Only the text is looked at.
+    and texts farther from every centroid than the labelled texts of that language are,
+    such as texts in a language that the model does not know. ``max_distance``, if given,
+    is the limit of the distance (1 - cosine) instead. Only the text is looked at.
     """
     columns = [*dict.fromkeys((*keep, "text"))]
 
     def predict(batches):
         for part in text_slices(batches):
-            languages, score = [], []
+            languages, score, least = [], [], []
             for at in range(0, part.num_rows, 256):
-                found, cosine = model.nearest(texts_of(part.slice(at, 256)))
+                found, cosine, limit = model.nearest(texts_of(part.slice(at, 256)))
                 languages += found
                 score += cosine.tolist()
-            rejected = [x == UNKNOWN or 1 - s > max_distance for x, s in zip(languages, score)]
+                least += limit.tolist() if max_distance is None else [1 - max_distance] * len(limit)
+            rejected = [x == UNKNOWN or s < m for x, s, m in zip(languages, score, least)]
             yield pa.RecordBatch.from_arrays(
                 [*(part.column(c) for c in keep), pa.array(languages, pa.string()),
                  pa.array(score, pa.float64()), pa.array(rejected, pa.bool_())],

@@ -42,6 +42,25 @@ def test_odd_texts_and_unknown_script(spark):
     assert rows[len(odd) - 1].rejected
 
 
+def test_texts_of_a_language_left_out_are_rejected(spark):
+    texts, langs = _texts(400)
+    rnd = random.Random(2)
+    known = documents(spark, texts, lang=dict(enumerate(langs))).where("lang <> 'bb'")
+    # One text under a wrong label must not make its language known.
+    stray = documents(spark, [" ".join("".join(rnd.choices(SYLLABLES["bb"], k=2)) for _ in range(60))],
+                      lang={0: "aa"}).selectExpr("doc_id + 1000 as doc_id", "text", "lang")
+    model = fit_centroids(known.select("doc_id", "text", "lang").unionByName(stray))
+    new, kinds = [], []
+    for words in (8, 60, 1000):
+        for kind, parts in (*SYLLABLES.items(), ("letters", [chr(c) for c in range(0x4E00, 0x9000)])):
+            new += [" ".join("".join(rnd.choices(parts, k=rnd.randint(1, 3))) for _ in range(words))
+                    for _ in range(5)]
+            kinds += [kind] * 5
+    rows = identify_language(documents(spark, new), model).collect()
+    assert len(rows) == len(new)
+    assert [r for r in rows if r.rejected != (kinds[r.doc_id] in ("bb", "letters"))] == []
+
+
 def test_nothing_learned_from_unlabelled_or_empty_tables(spark):
     docs = documents(spark, ["some text", "more text"], lang={0: None, 1: None})
     model = fit_centroids(docs)
