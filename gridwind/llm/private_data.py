@@ -12,16 +12,25 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from gridwind.llm.storage import landed
 
+# Characters of an IBAN after country and check digits.
+IBAN_LENGTHS = {
+    11: "NO", 12: "BE", 14: "DK|FI|FK|FO|GL|NL|SD", 15: "MK|SI", 16: "AT|BA|EE|KZ|LT|LU|MN|XK",
+    17: "CH|HR|LI|LV", 18: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA", 19: "AE|GI|IL|IQ|OM|SO|TL",
+    20: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG", 21: "LY|PT|ST", 22: "IS|TR",
+    23: "BI|DJ|FR|GR|IT|MC|MR|SM", 24: "AL|AZ|BY|CY|DO|GT|HU|LB|NI|PL|SV", 25: "BR|EG|PS|QA|UA",
+    26: "JO|KW|MU|YE", 27: "MT|SC", 28: "LC", 29: "RU"}
+_IBANS = "|".join(rf"(?:{c})\d\d(?: ?[A-Z0-9]){{{n}}}" for n, c in IBAN_LENGTHS.items())
 # What each kind of entity looks like, in the order in which they are tried.
 PATTERNS = {
     "email": r"(?<![\w.+-])[\w.+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
     "secret": r"\bAKIA[0-9A-Z]{16}\b|\b(?:ghp_|sk-)[A-Za-z0-9]{16,}"
               r"|\b(?i:password|passwd|token|secret|api_?key)\s{0,3}[=:]\s{0,3}[\"']?[A-Za-z0-9+/_-]{8,}",
     "ip": r"\b(?:\d{1,3}\.){3}\d{1,3}\b",
-    "iban": r"\b[A-Z]{2}\d{2}(?: ?\d{4}){3,7}\b",
+    "iban": rf"\b(?=[A-Z]{{2}}\d\d)(?:{_IBANS}|[A-Z]{{2}}\d\d(?: ?\d{{4}}){{3,7}})\b",
     "card": r"\b\d(?:[ -]?\d){12,18}\b",
     "ssn": r"\b\d{3}-\d{2}-\d{4}\b",
-    "phone": r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)|\b\d{3})[ .-]?\d{3}[ .-]\d{4}\b",
+    "phone": r"(?:\+1[ .-]?)?(?:\(\d{3}\)|\b\d{3})[ .-]?\d{3}[ .-]\d{4}\b"
+             r"|(?<![\w+])\+[1-9](?:[ ./()-]{0,2}\d){7,14}(?!\d)",
     "man": r"\b(?:Mr\.|Herr|Monsieur|Señor|Господин) \p{Lu}\p{L}+(?: \p{Lu}\p{L}+)?",
     "woman": r"\b(?:Mrs\.|Ms\.|Frau|Madame|Señora|Госпожа) \p{Lu}\p{L}+(?: \p{Lu}\p{L}+)?",
 }
