@@ -1,7 +1,8 @@
 """Personal data replaced by surrogates: same kind, same shape, another person.
 
 Every distinct entity of the corpus gets one surrogate from a keyed hash, so all its
-mentions still refer to the same thing. Surrogates that two entities would share, or
+mentions still refer to the same thing. Names get one for each of their parts, so that
+a person is still the same with and without first name or title. Surrogates that two entities would share, or
 that are themselves found in the corpus, are drawn again, so different entities stay
 different and nobody's real data is put in another's place.
 """
@@ -37,6 +38,9 @@ PATTERNS = {
 ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 # Kinds whose separators vary between mentions of the same number.
 NUMBERS = ("iban", "card", "ssn", "phone")
+NAMES = ("man", "woman")
+# What may be a part of a name.
+WORD = r"(?<!\p{L})\p{Lu}\p{L}+"
 # Syllables for names, and the endings that mark them as a man's or a woman's.
 SYLLABLES = {"latin": ["ba", "do", "fe", "ga", "li", "mo", "ne", "ra", "si", "ta", "vo", "ze"],
              "cyrillic": ["ба", "до", "фе", "га", "ли", "мо", "не", "ра", "си", "та", "во", "зе"]}
@@ -73,22 +77,19 @@ def _redrawn(text: Column, seed: Column) -> Column:
     return F.array_join(F.transform(F.split(text, ""), char), "")
 
 
-def _name(entity: Column, kind: Column, seed: Column) -> Column:
-    """As many new names as the entity has, in its script and with endings of its gender."""
-    def word(_: Column, k: Column) -> Column:
-        def build(script: str) -> Column:
-            parts = [F.get(F.array(*map(F.lit, SYLLABLES[script])), _number(seed, k * 5 + j, 12))
-                     for j in range(4)]
-            end = F.when(kind == "man", ENDINGS["man", script]).otherwise(ENDINGS["woman", script])
-            return F.initcap(F.concat(*parts, end))
-        return F.when(entity.rlike("\\p{IsCyrillic}"), build("cyrillic")).otherwise(build("latin"))
-    title = F.substring_index(entity, " ", 1)
-    names = F.slice(F.split(entity, " "), 2, 9)
-    return F.concat_ws(" ", title, F.array_join(F.transform(names, word), " "))
+def _name(entity: Column, kind: Column, seed: Column, syllables: int) -> Column:
+    """A new name in the entity's script and with an ending of its gender."""
+    def build(script: str) -> Column:
+        parts = [F.get(F.array(*map(F.lit, SYLLABLES[script])), _number(seed, F.lit(j), 12))
+                 for j in range(syllables)]
+        end = F.when(kind == "man", ENDINGS["man", script]).otherwise(ENDINGS["woman", script])
+        return F.initcap(F.concat(*parts, end))
+    return F.when(entity.rlike("\\p{IsCyrillic}"), build("cyrillic")).otherwise(build("latin"))
 
 
-def _surrogate(kind: Column, entity: Column, seed: Column) -> Column:
-    """A made-up entity of the same kind and shape."""
+def _surrogate(kind: Column, entity: Column, seed: Column, attempt: int) -> Column:
+    """A made-up entity of the same kind and shape; names grow with every attempt, so that
+    there are enough of them."""
     def keep_head(pattern: str) -> Column:
         head = F.regexp_extract(entity, pattern, 0)
         return F.concat(head, _redrawn(F.substring(entity, F.length(head) + 1, F.length(entity)), seed))
@@ -97,7 +98,7 @@ def _surrogate(kind: Column, entity: Column, seed: Column) -> Column:
     return F.when(kind == "email", F.concat(_redrawn(local, seed), tail)).when(
         kind == "ip", F.array_join(F.transform(
             F.split(entity, "\\."), lambda _, i: (_number(seed, i, 254) + 1).cast("string")), ".")).when(
-        kind.isin("man", "woman"), _name(entity, kind, seed)).when(
+        kind.isin(*NAMES), _name(entity, kind, seed, 4 + attempt)).when(
         kind == "secret", keep_head(r"^(?:AKIA|ghp_|sk-|.*[=:]\s*[\"']?)")).when(
         kind == "iban", keep_head("^..")).otherwise(keep_head("^."))
 
@@ -116,7 +117,7 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
     while True:
         seed = F.sha2(F.concat_ws("\x00", F.lit(key), "kind", "identity", F.lit(str(attempt))), 512)
         drawn = open_.withColumn("_seed", seed).select(
-            "kind", "identity", _surrogate(F.col("kind"), F.col("identity"), F.col("_seed")).alias(
+            "kind", "identity", _surrogate(F.col("kind"), F.col("identity"), F.col("_seed"), attempt).alias(
                 "surrogate"))
         real = entities.select("kind", F.col("identity").alias("surrogate"))
         free = drawn.join(real, ["kind", "surrogate"], "left_anti")
@@ -135,27 +136,46 @@ def replace_private_data(docs: DataFrame, key: str = "surrogates") -> DataFrame:
     """The documents with every detected entity in ``text`` replaced by its surrogate.
 
     Emails, passwords and access keys, IP addresses, IBANs, card, social security and
-    phone numbers, and names after a title are found by pattern. The same ``key``
+    phone numbers, and names after a title are found by pattern. Where a document names
+    somebody with a title, the parts of that name are also replaced in the rest of it. The same ``key``
     gives the same surrogates for the same corpus; whoever lacks it cannot rebuild
     them from guesses. Texts without entities, null texts and all other columns
     stay as they are.
     """
     entity = F.regexp_extract_all("text", F.lit(ANY), F.lit(0))
-    mentions = landed(docs.select(F.col("doc_id").alias("_doc"), F.explode(F.array_distinct(
-        entity)).alias("entity")).withColumn("kind", _kind(F.col("entity"))).withColumn(
-        "identity", _identity(F.col("kind"), F.col("entity"))), "mentions")
+    found = docs.select(F.col("doc_id").alias("_doc"), F.explode(F.array_distinct(
+        entity)).alias("entity")).withColumn("kind", _kind(F.col("entity")))
+    parts = F.when(F.col("kind").isin(*NAMES), F.slice(F.split("entity", " "), 2, 9)).otherwise(
+        F.array(_identity(F.col("kind"), F.col("entity"))))
+    mentions = landed(found.select("*", F.posexplode(parts).alias("place", "identity")), "mentions")
     surrogates = assign_surrogates(
         landed(mentions.select("kind", "identity").distinct(), "entities"), key)
     shaped = F.when(F.col("kind").isin(*NUMBERS), _in_shape_of(F.col("entity"), F.col("surrogate"))
                     ).otherwise(F.col("surrogate"))
-    own = mentions.join(surrogates, ["kind", "identity"]).select(
-        "_doc", "entity", shaped.alias("surrogate")).distinct().groupBy("_doc").agg(
-        F.map_from_entries(F.collect_list(F.struct("entity", "surrogate"))).alias("_new"))
-    pieces, found = F.split("text", ANY), entity
-    rebuilt = F.array_join(F.flatten(F.zip_with(pieces, F.transform(
-        found, lambda e: F.coalesce(F.col("_new")[e], e)), lambda p, e: F.array(
-        p, F.coalesce(e, F.lit(""))))), "")
-    text = F.when(F.col("_new").isNull(), F.col("text")).otherwise(rebuilt).alias("text")
+    drawn = landed(mentions.join(surrogates, ["kind", "identity"]).select(
+        "_doc", "entity", "kind", "place", "identity", shaped.alias("surrogate")), "drawn")
+    is_name = F.col("kind").isin(*NAMES)
+    titled = drawn.where(is_name).groupBy("_doc", "entity").agg(F.concat_ws(
+        " ", F.substring_index("entity", " ", 1), F.sort_array(F.collect_set(F.struct(
+            "place", "surrogate")))["surrogate"]).alias("surrogate"))
+    # A part that a man and a woman share is taken for the man's where no title tells.
+    untitled = drawn.where(is_name).groupBy("_doc", F.col("identity").alias("entity")).agg(
+        F.min_by("surrogate", "kind").alias("surrogate"))
+    named = F.lit(True).alias("named")
+    own = drawn.where(~is_name).select("_doc", "entity", "surrogate", F.lit(False).alias("named")).distinct(
+        ).unionByName(titled.select("*", named)).unionByName(untitled.select("*", named)).groupBy("_doc").agg(
+        F.map_from_entries(F.collect_list(F.struct("entity", "surrogate"))).alias("_new"),
+        F.bool_or("named").alias("_named"))
+
+    def replaced(pieces: Column, found: Column) -> Column:
+        """The text between the finds and their surrogates, if they have one, in turn."""
+        return F.array_join(F.flatten(F.zip_with(pieces, F.transform(
+            found, lambda e: F.coalesce(F.col("_new")[e], e)), lambda p, e: F.array(
+            p, F.coalesce(e, F.lit(""))))), "")
+    pieces = F.split("text", ANY)
+    text = F.when(F.col("_new").isNull(), F.col("text")).when(F.col("_named"), replaced(F.transform(
+        pieces, lambda p: replaced(F.split(p, WORD), F.regexp_extract_all(p, F.lit(WORD), F.lit(0)))),
+        entity)).otherwise(replaced(pieces, entity)).alias("text")
     return docs.join(own, F.col("doc_id").eqNullSafe(F.col("_doc")), "left").select(
         *(text if c == "text" else docs[c] for c in docs.columns))
 
