@@ -1,6 +1,6 @@
 """Near-duplicate lines across documents: MinHash over character shingles.
 
-Lines are sets of character shingles. Signatures put similar lines into common
+Lines are sets of character shingles; one shorter than a shingle is its own. Signatures put similar lines into common
 buckets, exact Jaccard similarity confirms them, and of each group of joined lines
 only the first, in the document with the smallest id, stays.
 """
@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from gridwind.functions.joins import bounded_broadcast
-from gridwind.llm.batches import text_slices, texts_of
+from gridwind.llm.batches import once_per_worker, text_slices, texts_of
 from gridwind.llm.linking import components, linked_pairs
 from gridwind.llm.near_copies import band_keys, mix, span_hashes_of
 from gridwind.llm.storage import bound_batches, landed
@@ -20,8 +20,6 @@ from gridwind.llm.word_pieces import code_values
 
 SHINGLE = 8  # characters
 SIMILARITY = 0.8
-# Shorter lines always stay: brackets, list marks and the like repeat for good reasons.
-LEAST_CHARACTERS = 16
 # 12 bands of 4 minima: two lines with similarity 0.8 share a band with a
 # probability of 0.998.
 BANDS, ROWS = 12, 4
@@ -29,9 +27,18 @@ _FACTORS = (mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)) >> np.uint64(32
     np.uint32) | np.uint32(1)
 
 
+@once_per_worker
+def _wordy() -> np.ndarray:
+    """True for each code point that is a letter or digit."""
+    return np.fromiter((chr(code).isalnum() for code in range(0x110000)), bool, 0x110000)
+
+
 def line_spans(texts: list[str]) -> tuple[np.ndarray, ...]:
-    """Characters of all texts, and of every line long enough to compare: document, number,
-    start and end."""
+    """Characters of all texts, and of every line to compare: document, number, start and end.
+
+    Lines without a letter or digit always stay: brackets, list marks and the like repeat
+    for good reasons.
+    """
     codes = np.frombuffer("\n".join(texts).encode("utf-32-le"), np.uint32)
     ends = np.append(np.flatnonzero(codes == 10), len(codes))
     starts = np.append(0, ends[:-1] + 1)
@@ -39,17 +46,23 @@ def line_spans(texts: list[str]) -> tuple[np.ndarray, ...]:
     first[1:] = np.cumsum([t.count("\n") + 1 for t in texts[:-1]])
     line = np.arange(len(starts))
     doc = np.searchsorted(first, line, side="right") - 1
-    long = ends - starts >= LEAST_CHARACTERS
-    return codes, doc[long], (line - first[doc])[long], starts[long], ends[long]
+    wordy = np.append(0, np.cumsum(_wordy()[codes]))
+    said = wordy[ends] > wordy[starts]
+    return codes, doc[said], (line - first[doc])[said], starts[said], ends[said]
 
 
 def _shingles(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray):
     """32-bit shingle hashes of all lines and where each line's begin."""
-    at = np.arange(max(0, len(codes) - SHINGLE + 1))
-    every = (span_hashes_of(code_values()[codes], at, at + SHINGLE) >> np.uint64(32)).astype("<u4")
-    count = ends - starts - SHINGLE + 1
+    def hashes(start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        return (span_hashes_of(code_values()[codes], start, end) >> np.uint64(32)).astype("<u4")
+    at = np.arange(len(codes))
+    every = hashes(at, np.minimum(at + SHINGLE, len(codes)))
+    count = np.maximum(ends - starts - SHINGLE + 1, 1)
     begin = np.cumsum(count) - count
-    return every[np.repeat(starts - begin, count) + np.arange(count.sum())], begin
+    shingles = every[np.repeat(starts - begin, count) + np.arange(count.sum())]
+    short = ends - starts < SHINGLE
+    shingles[begin[short]] = hashes(starts[short], ends[short])
+    return shingles, begin
 
 
 def signed_lines(docs: DataFrame) -> DataFrame:
@@ -122,7 +135,7 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
 
     Lines are split at \\n. Lines similar to an earlier one (Jaccard similarity of
     their 8-character shingles of 0.8 or more, also through other lines) go, in
-    whatever document they are; lines under 16 characters stay. A null text stays null,
+    whatever document they are; lines without a letter or digit stay. A null text stays null,
     other columns are unchanged; a column named n_removed is replaced.
     """
     docs = docs.drop("n_removed")

@@ -20,8 +20,8 @@ def test_kept_lines_equal_all_pairs(spark):
             lines.append("".join(line))
         texts.append("\n".join(lines))
     spots = [(i, n, x) for i, t in enumerate(texts) for n, x in enumerate((t or "").split("\n"))
-             if len(x) >= 16]
-    sets = [{x[k:k + 8] for k in range(len(x) - 7)} for _, _, x in spots]
+             if any(c.isalnum() for c in x)]
+    sets = [{x[k:k + 8] for k in range(max(1, len(x) - 7))} for _, _, x in spots]
     links = [(a, b) for a, b in combinations(range(len(spots)), 2)
              if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])]
     first = _groups(len(spots), links)
@@ -42,3 +42,9 @@ def test_documents_that_lose_everything_go(spark):
     assert kept.columns == docs.columns
     assert sorted(r.doc_id for r in kept.collect()) == [0, 2, 3]
     assert keep_new_lines(spark, docs.limit(0), "").collect() == []
+
+
+def test_short_lines_are_compared_and_marks_stay(spark):
+    docs = documents(spark, ["Les.\n}\n今日は風が強い。", "Les.\n}\n今日は風が強い。\nLe", "}\n-\n}", "Les."])
+    rows = {r.doc_id: (r.text, r.n_removed) for r in remove_repeated_lines(docs).collect()}
+    assert rows == {0: ("Les.\n}\n今日は風が強い。", 0), 1: ("}\nLe", 2), 2: ("}\n-\n}", 0), 3: ("", 1)}
