@@ -90,24 +90,26 @@ class CentroidModel:
         return names, score.astype(np.float64), np.array(least, np.float64)
 
 
-def _cluster(x: np.ndarray, k: int, rounds: int = 12) -> np.ndarray:
-    """Spherical k-means, started from vectors far from those already chosen.
+def _cluster(x: np.ndarray, k: int, rounds: int = 12) -> tuple[np.ndarray, np.ndarray]:
+    """Spherical k-means: the centroids, and the summed vectors behind each.
 
-    Clusters of under 2% of the vectors are no style of the language but stray texts, often
-    in another language; they are left out and the rest is clustered anew.
+    Starts lie far apart, but not at the farthest tenth of the vectors, which may be stray texts in
+    another language. Centroids with under 2% of the vectors are no style of the language
+    either; they are given up and their vectors join the nearest of the others.
     """
     centers = x[:1]
     while len(centers) < min(k, len(x)):
-        centers = np.vstack([centers, x[(x @ centers.T).max(axis=1).argmin()]])
-    for _ in range(rounds):
+        centers = np.vstack([centers, x[(x @ centers.T).max(axis=1).argsort()[len(x) // 10]]])
+    for left in range(rounds, -1, -1):
         own = (x @ centers.T).argmax(axis=1)
+        if left == 1:
+            sizes = np.bincount(own, minlength=len(centers))
+            centers = centers[sizes * 50 >= len(x)]
+            own = (x @ centers.T).argmax(axis=1)
         sums = np.stack([x[own == i].sum(axis=0) if (own == i).any() else c
                          for i, c in enumerate(centers)])
         centers = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-12)
-    own = (x @ centers.T).argmax(axis=1)
-    sizes = np.bincount(own, minlength=len(centers))
-    stray = (sizes > 0) & (sizes * 50 < len(x))
-    return _cluster(x[~stray[own]], k, rounds) if stray.any() else centers[sizes > 0]
+    return centers, sums
 
 
 def fit_centroids(labelled: DataFrame, per_language: int = 400, clusters: int = 3) -> CentroidModel:
@@ -139,24 +141,19 @@ def fit_centroids(labelled: DataFrame, per_language: int = 400, clusters: int =
     languages = np.array(rows.column("lang").to_pylist(), object)
     if not len(languages):
         return CentroidModel(np.ones(DIMENSIONS, np.float32), np.zeros((0, DIMENSIONS)), [])
-    x = np.log1p(np.frombuffer(b"".join(rows.column("counts").to_pylist()), "<u2").reshape(
-        len(languages), DIMENSIONS).astype(np.float32))
-    weights = (1 + np.log((1 + len(x)) / (1 + (x > 0).sum(axis=0)))).astype(np.float32)
-    x *= weights
-    x /= np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-12)
-    centroids, names = [], []
-    for language in sorted(set(languages)):
-        own = _cluster(x[languages == language], clusters)
+    counts = np.frombuffer(b"".join(rows.column("counts").to_pylist()), "<u2").reshape(
+        len(languages), DIMENSIONS)
+    weights = (1 + np.log((1 + len(counts)) / (1 + np.count_nonzero(counts, axis=0)))).astype(np.float32)
+    centroids, sums, names = [], [], []
+    for language in sorted(set(languages)):  # one at a time, as floats take twice the memory
+        x = np.log1p(counts[languages == language].astype(np.float32)) * weights
+        x /= np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-12)
+        own, behind = _cluster(x, clusters)
         centroids.append(own)
+        sums.append(behind)
         names += [language] * len(own)
     model = CentroidModel(weights, np.vstack(centroids).astype(np.float32), names)
-    # Each text's nearest centroid in its language, and the sums that these make up.
-    sums = np.zeros_like(model.centroids)
-    for language in sorted(set(languages)):
-        own = np.flatnonzero(np.array(names, object) == language)
-        mine = x[languages == language]
-        np.add.at(sums, own[(mine @ model.centroids[own].T).argmax(axis=1)], mine)
-    model.limits = _learn_limits(chosen, model, sums)
+    model.limits = _learn_limits(chosen, model, np.vstack(sums))
     return model
 
 
@@ -246,7 +243,11 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents whose language is recognised, with all their columns."""
+    """The documents whose language is recognised, with all their columns.
+
+    Null and letterless texts go. Columns may have any names; an empty table stays empty.
+    """
     model = fit_centroids(docs.where(~held_out()))
-    columns = tuple(docs.columns)
-    return identify_language(docs, model, keep=columns).where("not rejected").select(*columns)
+    plain = [c if c == "text" else f"_{i}" for i, c in enumerate(docs.columns)]
+    found = identify_language(docs.toDF(*plain), model, keep=tuple(plain))
+    return found.where("not rejected").select(*plain).toDF(*docs.columns)
