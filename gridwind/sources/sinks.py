@@ -9,6 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
+def run_folder(path: str) -> str:
+    """A folder of its own for one run under ``path``, named by its time."""
+    return f"{path}/{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}"
+
+
 def write_run(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``df`` as Parquet to a new folder under ``path`` and read it back.
 
@@ -16,7 +21,7 @@ def write_run(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Dat
     earlier run produced is in the result, and a run that stops half-way leaves
     the earlier one whole.
     """
-    folder = f"{path}/{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}"
+    folder = run_folder(path)
     df.write.partitionBy(*partition_by).parquet(folder)
     return _read(df.sparkSession, folder, df.schema)
 

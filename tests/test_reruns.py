@@ -2,23 +2,32 @@
 
 import shutil
 
+import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from gridwind.operators.frames import tiles_from_cells
-from gridwind.plans import ingest, scoring, training_set
+from gridwind.plans import datasets, ingest, scoring, training_set
 from gridwind.session import job_dir
 from gridwind.sources.sinks import read_latest
 from gridwind.streaming import tables as TB
 
 
+def _copy(tables, tmp_path):
+    """A copy that can be changed, also where the tables themselves are read-only."""
+    folder = tmp_path / "tables"
+    shutil.copytree(tables, folder, copy_function=shutil.copyfile)
+    for path in (folder, *folder.rglob("*")):
+        path.chmod(0o755)
+    return folder
+
+
 @pytest.mark.parametrize("job", [ingest.ingest_field_cells, scoring.downscale_with_checkpoint,
                                  scoring.export_grids, training_set.build_training_set])
 def test_a_pair_that_lost_its_target_is_gone_after_a_rerun(spark, sf_small, tmp_path, job):
-    folder = tmp_path / "tables"
-    shutil.copytree(sf_small, folder)
+    folder = _copy(sf_small, tmp_path)
     before = job(spark, str(folder))
     pair = before.where("year = 1942").select("member", "domain", "year").first()
     here = (F.col("member") == pair.member) & (F.col("domain") == pair.domain) & (F.col("year") == 1942)
@@ -38,6 +47,17 @@ def test_a_pair_that_lost_its_target_is_gone_after_a_rerun(spark, sf_small, tmp_
     assert after.count() == before.where(~here).count()
 
 
+def test_merged_cells_of_removed_files_are_gone_after_a_rerun(spark, sf_small, tmp_path):
+    folder = _copy(sf_small, tmp_path)
+    before = {r.file_id: r for r in datasets.merge_late_deliveries(spark, str(folder)).collect()}
+    gone = sorted(before)[::2]
+    cells = pq.read_table(folder / "field_cells.parquet")
+    pq.write_table(cells.filter(pc.invert(pc.is_in(cells["file_id"], pa.array(gone, pa.int64())))),
+                   folder / "field_cells.parquet")
+    after = {r.file_id: r for r in datasets.merge_late_deliveries(spark, str(folder)).collect()}
+    assert after == {k: r for k, r in before.items() if k not in gone}
+
+
 def test_every_tile_of_a_nearly_empty_frame(spark):
     cells = spark.createDataFrame([(1, 3, 40, 2.0), (1, 64, 0, 9.0)], "k int, y int, x int, v float")
     cells = cells.withColumns({"_h": F.lit(64), "_w": F.lit(64)})  # the second is off the grid
