@@ -12,12 +12,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.channels import WIND
 from ..sources.tables import GridTables
 from .pairing import SAMPLE_KEY
 from .samples import sample_keys
 
-X_CHANNELS = ("u10_std", "v10_std", "land_mask_std")
-TARGET_CHANNELS = ("u10_target", "v10_target")
+X_CHANNELS = tuple(WIND.x)
+TARGET_CHANNELS = tuple(WIND.y)
 
 
 def with_grid_shape(cells: DataFrame, domains: DataFrame) -> DataFrame:

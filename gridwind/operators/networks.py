@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions.channels import WIND, Channels
 from ..sources.tables import GridTables
 
 BN_EPS = 1e-5
@@ -51,6 +52,7 @@ def load_checkpoint(t: GridTables, model: str) -> tuple[dict, dict[str, np.ndarr
     spec_rows = t.model_specs.where(F.col("model") == model).collect()
     spec = json.loads(spec_rows[0]["spec_json"])
     spec["family"] = spec_rows[0]["family"]
+    spec["variables"] = [list(spec_rows[0][c]) for c in ("input_vars", "static_vars", "target_vars")]
     params = t.model_params.where(F.col("model") == model).select(
         "layer", "param", "shape", "values").toArrow()
     weights = {f"{layer}.{param}": values.values.to_numpy().reshape(shape.as_py())
@@ -58,6 +60,11 @@ def load_checkpoint(t: GridTables, model: str) -> tuple[dict, dict[str, np.ndarr
     return spec, weights
 
 
+def channels_of(spec: dict) -> Channels:
+    """The channels that a checkpoint expects and returns, in its own order."""
+    return Channels.of(*spec["variables"]) if "variables" in spec else WIND
+
+
 def conv2d(x: np.ndarray, w: np.ndarray, b: np.ndarray | None, dilation: int = 1) -> np.ndarray:
     """Zero-padded 'same' convolution of a batch ``x[B,C,H,W]`` (no kernel flip)."""
     n, _, h, wd = x.shape

@@ -10,10 +10,14 @@ number of file headers and is broadcast back.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.columns import WIND_VARS, axes_agree, nan_to_null, split_of_year
+from ..functions.channels import WIND, Channels
+from ..functions.columns import axes_agree, nan_to_null, split_of_year
 from ..functions.joins import bounded_broadcast
 from ..sources.tables import GridTables
 
@@ -72,46 +76,48 @@ def static_axes_report(t: GridTables) -> DataFrame:
     )
 
 
-def file_pairs(t: GridTables) -> DataFrame:
+def file_pairs(t: GridTables, channels: Channels = WIND) -> DataFrame:
     """Per (member, domain, year) with a file: how many files of each role,
-    the single file of each role, and whether both list u10 and v10."""
+    the single file of each role, and whether both list their variables."""
     f = file_meta(t)
-    has_wind = F.forall(F.array(*[F.lit(v) for v in WIND_VARS]),
-                        lambda v: F.array_contains(F.col("variables"), v))
+
+    def lists(names: tuple[str, ...]) -> Column:
+        return F.forall(F.array(*map(F.lit, names)), lambda v: F.array_contains(F.col("variables"), v))
     is_in = F.col("role") == "input"
     is_tg = F.col("role") == "target"
+    complete = F.when(is_in, lists(channels.inputs)).otherwise(lists(channels.targets))
     g = f.groupBy(*PAIR_KEY).agg(
         F.count(F.when(is_in, 1)).alias("n_input"),
         F.count(F.when(is_tg, 1)).alias("n_target"),
         F.max(F.when(is_in, F.col("file_id"))).alias("any_input"),
         F.max(F.when(is_tg, F.col("file_id"))).alias("any_target"),
-        F.min(F.when(is_in | is_tg, F.coalesce(has_wind, F.lit(False)))).alias("has_wind"),
+        F.min(F.when(is_in | is_tg, F.coalesce(complete, F.lit(False)))).alias("has_variables"),
     )
     return g.select(
         *PAIR_KEY, "n_input", "n_target",
         F.when(F.col("n_input") == 1, F.col("any_input")).alias("input_file_id"),
         F.when(F.col("n_target") == 1, F.col("any_target")).alias("target_file_id"),
-        F.coalesce("has_wind", F.lit(False)).alias("has_wind"),
+        F.coalesce("has_variables", F.lit(False)).alias("has_variables"),
     )
 
 
-def keyed_cell_rows(t: GridTables) -> DataFrame:
+def keyed_cell_rows(t: GridTables, channels: Channels = WIND) -> DataFrame:
     """Cell rows of known files, tagged with their file's role and pair key and
     partitioned by sample, so that cell, pair-coordinate and frame aggregates
     downstream need no further shuffle of cell data."""
     files = bounded_broadcast(
         t.grid_files.select("file_id", "role", "member", "domain", "year"), t.n_files)
-    rows = t.field_cells.select("file_id", *COORD, "u10", "v10", "arrived_at")
+    rows = t.field_cells.select("file_id", *COORD, *channels.delivered, "arrived_at")
     return rows.join(files, "file_id").repartition(*SAMPLE_KEY)
 
 
-def pair_cells(t: GridTables) -> DataFrame:
+def pair_cells(t: GridTables, channels: Channels = WIND) -> DataFrame:
     """One row per (pair, coordinate) seen on either side of the pair.
 
     ``has_in`` / ``has_tg`` tell which side delivered the coordinate; the
     values are each side's latest delivery (NaN read as null).
     """
-    rows = keyed_cell_rows(t)
+    rows = keyed_cell_rows(t, channels)
     is_in = F.col("role") == "input"
     is_tg = F.col("role") == "target"
 
@@ -121,14 +127,12 @@ def pair_cells(t: GridTables) -> DataFrame:
     return rows.groupBy(*PAIR_KEY, *COORD).agg(
         F.max(is_in).alias("has_in"),
         F.max(is_tg).alias("has_tg"),
-        latest("u10", is_in).alias("u10_in"),
-        latest("v10", is_in).alias("v10_in"),
-        latest("u10", is_tg).alias("u10_target"),
-        latest("v10", is_tg).alias("v10_target"),
+        *[latest(v, is_in).alias(f"{v}_in") for v in channels.inputs],
+        *[latest(v, is_tg).alias(f"{v}_target") for v in channels.targets],
     )
 
 
-def pair_coordinates(cells: DataFrame) -> DataFrame:
+def pair_coordinates(cells: DataFrame, channels: Channels = WIND) -> DataFrame:
     """Per pair: coordinates on one side only, the input's distinct times and
     the missing values of each side.
 
@@ -138,17 +142,15 @@ def pair_coordinates(cells: DataFrame) -> DataFrame:
     """
     one_side = F.col("has_in") & ~F.col("has_tg")
     other_side = F.col("has_tg") & ~F.col("has_in")
-    n_missing_in = (F.col("has_in").cast("int")
-                    * (F.col("u10_in").isNull().cast("int") + F.col("v10_in").isNull().cast("int")))
-    n_missing_tg = (F.col("has_tg").cast("int")
-                    * (F.col("u10_target").isNull().cast("int")
-                       + F.col("v10_target").isNull().cast("int")))
+
+    def n_missing(there: str, columns: list[str]) -> Column:
+        return F.col(there).cast("int") * reduce(add, [F.col(c).isNull().cast("int") for c in columns])
     per_time = cells.groupBy(*PAIR_KEY, "valid_time").agg(
         F.max("has_in").alias("t_in"),
         F.count(F.when(one_side, 1)).alias("input_only"),
         F.count(F.when(other_side, 1)).alias("target_only"),
-        F.sum(n_missing_in).alias("missing_in"),
-        F.sum(n_missing_tg).alias("missing_target"),
+        F.sum(n_missing("has_in", channels.raw)).alias("missing_in"),
+        F.sum(n_missing("has_tg", channels.y)).alias("missing_target"),
     )
     return per_time.groupBy(*PAIR_KEY).agg(
         F.sum("input_only").alias("input_only"),
@@ -159,15 +161,16 @@ def pair_coordinates(cells: DataFrame) -> DataFrame:
     )
 
 
-def manifest(t: GridTables, cells: DataFrame | None = None) -> DataFrame:
+def manifest(t: GridTables, cells: DataFrame | None = None,
+             channels: Channels = WIND) -> DataFrame:
     """One row per (member, domain, year) that has a file, with its status.
 
     Unequal input and target lists are not truncated: a pair missing either
     side gets its own status and is never used.
     """
-    cells = pair_cells(t) if cells is None else cells
-    pairs = file_pairs(t)
-    coords = bounded_broadcast(pair_coordinates(cells), t.n_files)
+    cells = pair_cells(t, channels) if cells is None else cells
+    pairs = file_pairs(t, channels)
+    coords = bounded_broadcast(pair_coordinates(cells, channels), t.n_files)
     static = F.broadcast(static_axes_report(t).select("domain", "axes_ok"))
     m = (pairs.join(coords, PAIR_KEY, "left")
          .join(static, "domain", "left"))
@@ -176,7 +179,7 @@ def manifest(t: GridTables, cells: DataFrame | None = None) -> DataFrame:
         F.when((F.col("n_input") > 1) | (F.col("n_target") > 1), "duplicate_file")
         .when(F.col("n_input") == 0, "missing_input")
         .when(F.col("n_target") == 0, "missing_target")
-        .when(~F.col("has_wind"), "missing_variable")
+        .when(~F.col("has_variables"), "missing_variable")
         .when((F.coalesce("input_only", F.lit(0)) > 0)
               | (F.coalesce("target_only", F.lit(0)) > 0), "coordinate_mismatch")
         .when(~F.coalesce("axes_ok", F.lit(False)), "bad_static")
@@ -197,18 +200,19 @@ def manifest(t: GridTables, cells: DataFrame | None = None) -> DataFrame:
     )
 
 
-def usable_pairs(t: GridTables, cells: DataFrame | None = None) -> DataFrame:
-    m = manifest(t, cells)
+def usable_pairs(t: GridTables, cells: DataFrame | None = None,
+                 channels: Channels = WIND) -> DataFrame:
+    m = manifest(t, cells, channels)
     return m.where(F.col("status") == "ok").select(
         *PAIR_KEY, "split", "input_file_id", "target_file_id")
 
 
-def paired_cells(t: GridTables) -> DataFrame:
+def paired_cells(t: GridTables, channels: Channels = WIND) -> DataFrame:
     """Cells of usable pairs, input and target side by side (pair_grids)."""
-    cells = pair_cells(t)
-    ok = bounded_broadcast(usable_pairs(t, cells).select(*PAIR_KEY, "split"), t.n_files)
+    cells = pair_cells(t, channels)
+    ok = bounded_broadcast(usable_pairs(t, cells, channels).select(*PAIR_KEY, "split"), t.n_files)
     return cells.join(ok, PAIR_KEY).select(
-        *PAIR_KEY, "split", *COORD, "u10_in", "v10_in", "u10_target", "v10_target")
+        *PAIR_KEY, "split", *COORD, *channels.raw, *channels.y)
 
 
 def static_points(t: GridTables) -> DataFrame:
@@ -223,7 +227,8 @@ def static_points(t: GridTables) -> DataFrame:
             .select("domain", "latitude", "longitude", "p.*"))
 
 
-def static_cells(t: GridTables, keep_unmatched: bool = False) -> DataFrame:
+def static_cells(t: GridTables, keep_unmatched: bool = False,
+                 channels: Channels = WIND) -> DataFrame:
     """Paired cells with grid position and land mask (attach_static).
 
     The static side is broadcast (its size is bounded by the declared grid
@@ -232,14 +237,14 @@ def static_cells(t: GridTables, keep_unmatched: bool = False) -> DataFrame:
     have no static point, with null position, for error reports.
     """
     pts = bounded_broadcast(
-        static_points(t).select("domain", "latitude", "longitude", "y", "x", "land_mask"),
+        static_points(t).select("domain", "latitude", "longitude", "y", "x", *channels.static),
         t.n_grid_points)
-    cells = paired_cells(t)
+    cells = paired_cells(t, channels)
     joined = cells.join(pts, ["domain", "latitude", "longitude"],
                         "left" if keep_unmatched else "inner")
     return joined.select(
         *PAIR_KEY, "split", "valid_time", "y", "x", "latitude", "longitude",
-        "u10_in", "v10_in", "land_mask", "u10_target", "v10_target")
+        *channels.raw, *channels.static, *channels.y)
 
 
 def unmatched_static_cells(t: GridTables) -> DataFrame:

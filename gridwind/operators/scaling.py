@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions.channels import WIND, Channels
 from ..functions.columns import nan_to_null, safe_sd
 from ..sources.tables import GridTables
 from .pairing import paired_cells, static_axes_report, static_cells
@@ -45,10 +46,10 @@ def moments(df: DataFrame, columns: dict[str, str]) -> DataFrame:
         for name in columns])))
 
 
-def training_input_stats(t: GridTables) -> DataFrame:
-    """u10 and v10 over the input side of usable training pairs (1940)."""
-    cells = paired_cells(t).where(F.col("split") == "train")
-    return moments(cells, {"u10": "u10_in", "v10": "v10_in"})
+def training_input_stats(t: GridTables, channels: Channels = WIND) -> DataFrame:
+    """The input variables over the input side of usable training pairs (1940)."""
+    cells = paired_cells(t, channels).where(F.col("split") == "train")
+    return moments(cells, {v: f"{v}_in" for v in channels.inputs})
 
 
 def accepted_static_points(t: GridTables) -> DataFrame:
@@ -63,10 +64,10 @@ def static_stats_of(t: GridTables) -> DataFrame:
                    {"land_mask": "land_mask", "elevation_m": "elevation_m"})
 
 
-def input_stats(t: GridTables) -> DataFrame:
-    """The statistics of all input channels: u10, v10 and land_mask."""
-    return training_input_stats(t).unionByName(
-        static_stats_of(t).where(F.col("variable") == "land_mask"))
+def input_stats(t: GridTables, channels: Channels = WIND) -> DataFrame:
+    """The statistics of all input channels, static ones included."""
+    return training_input_stats(t, channels).unionByName(
+        static_stats_of(t).where(F.col("variable").isin(*channels.static)))
 
 
 def save_stats(stats: DataFrame, path: str) -> DataFrame:
@@ -109,15 +110,20 @@ def _const(v) -> F.Column:
     return F.lit(v).cast("double")
 
 
-STD_COLUMNS = ["member", "domain", "year", "split", "valid_time", "y", "x",
-               "u10_std", "v10_std", "land_mask_std", "u10_target", "v10_target"]
+def channel_sources(channels: Channels) -> dict[str, str]:
+    """The column with the raw values of each input channel."""
+    return {v: f"{v}_in" for v in channels.inputs} | {v: v for v in channels.static}
+
+
+CELL_COLUMNS = ["member", "domain", "year", "split", "valid_time", "y", "x"]
+STD_COLUMNS = [*CELL_COLUMNS, *WIND.x, *WIND.y]
 
 
 def standardized_cells(t: GridTables, stats: DataFrame | None = None,
-                       keep: list[str] | None = None) -> DataFrame:
+                       keep: list[str] | None = None, channels: Channels = WIND) -> DataFrame:
     """Cells of usable pairs with grid position, standardised inputs and raw
     targets, all splits, using the training statistics."""
-    stats = input_stats(t) if stats is None else stats
-    cells = static_cells(t)
-    out = standardize(cells, stats)
-    return out.select(*STD_COLUMNS, *(keep or []))
+    stats = input_stats(t, channels) if stats is None else stats
+    cells = static_cells(t, channels=channels)
+    out = standardize(cells, stats, channel_sources(channels))
+    return out.select(*CELL_COLUMNS, *channels.x, *channels.y, *(keep or []))

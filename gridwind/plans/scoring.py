@@ -44,7 +44,7 @@ def scored_cells(t: GridTables, model: str, splits: tuple[str, ...] | None = Non
                  with_raw: bool = False, samples: DataFrame | None = None,
                  with_inputs: bool = False, spec: dict | None = None,
                  weights: dict | None = None, core: int = SCORING_CORE,
-                 forward=None, out_names: tuple[str, ...] = ("u10_pred", "v10_pred"),
+                 forward=None, out_names: tuple[str, ...] | None = None,
                  halo: int | None = None) -> DataFrame:
     """Per cell of the selected samples: key, split, y, x, predictions and
     targets; with ``with_raw`` the raw inputs, with ``with_inputs`` the
@@ -56,26 +56,29 @@ def scored_cells(t: GridTables, model: str, splits: tuple[str, ...] | None = Non
     never become one row. ``samples`` (sample keys) narrows the samples; the
     stored checkpoint ``model`` is used unless ``spec`` and ``weights`` are
     given. ``forward``, ``out_names`` and ``halo`` replace the network, its
-    outputs and its reach (to score part of a network).
+    outputs and its reach (to score part of a network). Channels are those that
+    the checkpoint names, in its order.
     """
     if spec is None:
         spec, weights = N.load_checkpoint(t, model)
     halo = N.reach(spec) if halo is None else halo
-    cells = standardized_cells(t, keep=["u10_in", "v10_in"] if with_raw else [])
+    channels = N.channels_of(spec)
+    out_names = out_names or tuple(channels.predicted)
+    cells = standardized_cells(t, keep=channels.raw if with_raw else [], channels=channels)
     if splits:
         cells = cells.where(F.col("split").isin(*splits))
     if samples is not None:
         cells = cells.join(samples, SAMPLE_KEY, "left_semi")
-    outputs = {"data": (list(FR.X_CHANNELS), F.lit(0.0).cast("float")),
-               "target": (list(FR.TARGET_CHANNELS), None)}
+    outputs = {"data": (channels.x, F.lit(0.0).cast("float")), "target": (channels.y, None)}
     if with_raw:
-        outputs["raw"] = (["u10_in", "v10_in"], None)
+        outputs["raw"] = (channels.raw, None)
     tiled = FR.tiles_from_cells(FR.with_grid_shape(cells, t.grid_domains),
                                 [*SAMPLE_KEY, "split"], outputs, core, halo)
     carried = [n for n in outputs if n != "data"] + (["data"] if with_inputs else [])
     keep = [*SAMPLE_KEY, "split", "wy0", "wx0", "wh", "ww", *carried]
     scored = N.score_arrays(tiled, spec, weights, keep=keep, data_col="data", h_col="wh",
-                            w_col="ww", cells_col="core_cells", out_names=out_names,
+                            w_col="ww", cells_col="core_cells", channels=len(channels.x),
+                            out_names=out_names,
                             forward=forward)
     z = F.explode(F.arrays_zip("cells", *out_names)).alias("_z")
     rows = scored.select(*keep, z)
@@ -85,14 +88,12 @@ def scored_cells(t: GridTables, model: str, splits: tuple[str, ...] | None = Non
             (F.col("wy0") + (p / F.col("ww")).cast("int")).alias("y"),
             (F.col("wx0") + p % F.col("ww")).alias("x"),
             *[F.col(f"_z.{o}").alias(o) for o in out_names],
-            FR.channel_at("target", 0, p, n).alias("u10_target"),
-            FR.channel_at("target", 1, p, n).alias("v10_target")]
+            *[FR.channel_at("target", c, p, n).alias(name) for c, name in enumerate(channels.y)]]
     if with_raw:
-        cols += [FR.channel_at("raw", 0, p, n).alias("u10_in"),
-                 FR.channel_at("raw", 1, p, n).alias("v10_in")]
+        cols += [FR.channel_at("raw", c, p, n).alias(name) for c, name in enumerate(channels.raw)]
     if with_inputs:
         cols += [FR.channel_at("data", c, p, n).cast("double").alias(name)
-                 for c, name in enumerate(FR.X_CHANNELS)]
+                 for c, name in enumerate(channels.x)]
     return rows.select(*cols)
 
 
@@ -283,7 +284,7 @@ def _prediction_cells_with_inputs(t: GridTables, samples: DataFrame | None = Non
                         spec=spec, weights=weights)
 
 
-def _write_grids(df: DataFrame, path: str, partition_by: list[str]) -> DataFrame:
+def write_grids(df: DataFrame, path: str, partition_by: list[str]) -> DataFrame:
     """One output folder per partition key, rows by time, latitude
     descending, then longitude; returns what this run wrote.
 
@@ -309,7 +310,7 @@ def first_test_batch_outputs(t: GridTables, out: str, spec: dict | None = None,
     for name, cols in (("input", ["u10_std", "v10_std", "land_mask_std"]),
                        ("target", ["u10_target", "v10_target"]),
                        ("prediction", ["u10_pred", "v10_pred"])):
-        _write_grids(cells.select(*key, *cols), f"{out}/{name}", ["member", "domain", "year"])
+        write_grids(cells.select(*key, *cols), f"{out}/{name}", ["member", "domain", "year"])
     return cells
 
 
@@ -338,7 +339,7 @@ def export_grids(spark: SparkSession, data_dir: str) -> DataFrame:
         values("input", "u10_std", "v10_std", F.col("land_mask_std")),
         values("target", *TARGET, none), values("prediction", *PRED, none))))
     path = f"{job_dir(spark, 'export_grids', data_dir)}/grids"
-    return _write_grids(grids.select("role", *key, "u10", "v10", "land_mask"), path,
+    return write_grids(grids.select("role", *key, "u10", "v10", "land_mask"), path,
                         ["role", "member", "domain", "year"])
 
 
@@ -355,7 +356,7 @@ def downscale_with_checkpoint(spark: SparkSession, data_dir: str,
         "member", "domain", "year", "valid_time", "latitude", "longitude",
         F.col("u10_pred").alias("u10"), F.col("v10_pred").alias("v10"))
     path = f"{job_dir(spark, 'downscale_with_checkpoint', data_dir)}/corrected"
-    return _write_grids(cells, path, ["member", "domain", "year"])
+    return write_grids(cells, path, ["member", "domain", "year"])
 
 
 def apply_model(frames: DataFrame, model: Callable[[np.ndarray], np.ndarray],
