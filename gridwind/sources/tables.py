@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
 
 GRID_DOMAINS = T.StructType([
@@ -107,6 +107,12 @@ class GridTables:
     def _read(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
 
+    def only(self, files: Column) -> GridTables:
+        """The same tables with just the file headers for which ``files`` is true."""
+        chosen = GridTables(self.spark, self.data_dir)
+        chosen.grid_files = self.grid_files.where(files)
+        return chosen
+
     @cached_property
     def grid_domains(self) -> DataFrame:
         return self._read("grid_domains")
