@@ -168,6 +168,33 @@ def reach(spec: dict) -> int:
     return widest + 2 * int(spec.get("num_resblocks", 0)) + 1
 
 
+# Grid positions that run through the network as one NumPy batch: frames of equal shape are taken
+# together up to this many, as every layer holds all its channels for all of them.
+POSITIONS = 1 << 14
+
+
+def _outputs(rb: pa.RecordBatch, spec: dict, weights: dict[str, np.ndarray], forward: Callable,
+             data_col: str, h_col: str, w_col: str, channels: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Row number and outputs ``[O, H * W]`` of every frame in a batch."""
+    values, at = _flat(rb.column(data_col))
+    shapes = {}
+    for i, shape in enumerate(zip(rb.column(h_col).to_pylist(), rb.column(w_col).to_pylist())):
+        shapes.setdefault(shape, []).append(i)
+    for (h, w), rows in shapes.items():
+        step = max(1, POSITIONS // max(1, h * w))
+        for start in range(0, len(rows), step):
+            some = rows[start:start + step]
+            x = np.stack([values[at[i]:at[i + 1]] for i in some]).astype(np.float64)
+            y = forward(x.reshape(len(some), channels, h, w), spec, weights)
+            yield from zip(some, y.reshape(len(some), -1, h * w))
+
+
+def _flat(column: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """The values of all lists, nulls as NaN, and where each list starts (one more entry)."""
+    at = column.offsets.to_numpy()
+    return column.flatten().to_numpy(zero_copy_only=False), at - at[0]
+
+
 def score_arrays(frames: DataFrame, spec: dict, weights: dict[str, np.ndarray],
                  keep: list[str], data_col: str = "x", h_col: str = "h", w_col: str = "w",
                  cells_col: str = "cells", channels: int = 3,
@@ -176,50 +203,79 @@ def score_arrays(frames: DataFrame, spec: dict, weights: dict[str, np.ndarray],
     """Score every frame and return, per frame, ``keep`` columns, the
     positions ``cells`` and one array per output channel aligned with them.
 
-    Frames of equal shape in an Arrow batch run as one NumPy batch. Only the
-    positions listed in ``cells_col`` are returned.
+    Only the positions listed in ``cells_col`` are returned.
     """
-    spark = frames.sparkSession
-    bc = spark.sparkContext.broadcast((spec, weights))
+    bc = frames.sparkSession.sparkContext.broadcast((spec, weights))
     forward = forward or forward_for(spec)
-    in_schema = frames.select(*keep).schema
     out_schema = T.StructType(
-        list(in_schema.fields)
+        list(frames.select(*keep).schema.fields)
         + [T.StructField("cells", T.ArrayType(T.IntegerType()))]
         + [T.StructField(n, T.ArrayType(T.DoubleType())) for n in out_names])
-    n_out = len(out_names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sp, wts = bc.value
         for rb in batches:
             if rb.num_rows == 0:
                 continue
-            hs = rb.column(h_col).to_numpy(zero_copy_only=False)
-            ws = rb.column(w_col).to_numpy(zero_copy_only=False)
-            data = rb.column(data_col)
-            cells = rb.column(cells_col).to_pylist()
-            outs = [[None] * rb.num_rows for _ in range(n_out)]
-            shapes = {}
-            for i, (h, w) in enumerate(zip(hs, ws)):
-                shapes.setdefault((int(h), int(w)), []).append(i)
-            for (h, w), rows in shapes.items():
-                x = np.stack([np.asarray(data[i].values.to_numpy(zero_copy_only=False),
-                                         dtype=np.float64).reshape(channels, h, w)
-                              for i in rows])
-                y = forward(x, sp, wts).reshape(len(rows), n_out, h * w)
-                for k, i in enumerate(rows):
-                    pos = np.asarray(cells[i], dtype=np.int64)
-                    for o in range(n_out):
-                        outs[o][i] = y[k, o, pos].tolist()
-            cols = [rb.column(c) for c in keep]
-            cols.append(pa.array(cells, type=pa.list_(pa.int32())))
-            cols += [pa.array(o, type=pa.list_(pa.float64())) for o in outs]
-            yield pa.RecordBatch.from_arrays(cols, schema=_arrow_schema(out_schema))
+            cells, at = _flat(rb.column(cells_col))
+            out = np.empty((len(out_names), len(cells)))
+            for i, y in _outputs(rb, *bc.value, forward, data_col, h_col, w_col, channels):
+                here = slice(at[i], at[i + 1])
+                out[:, here] = y[:, cells[here].astype(np.int64)]
+            lists = [pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(values))
+                     for values in (cells.astype(np.int32), *out)]
+            yield pa.RecordBatch.from_arrays([*(rb.column(c) for c in keep), *lists],
+                                             schema=_arrow_schema(out_schema))
 
     needed = list(dict.fromkeys([*keep, h_col, w_col, data_col, cells_col]))
     return frames.select(*needed).mapInArrow(run, out_schema)
 
 
+def score_errors(frames: DataFrame, spec: dict, weights: dict[str, np.ndarray], keep: list[str],
+                 criterion: Callable[[np.ndarray, np.ndarray], np.ndarray], names: tuple[str, ...],
+                 data_col: str, h_col: str, w_col: str, cells_col: str, channels: int,
+                 raw_cols: tuple[int | None, ...] | None = None) -> DataFrame:
+    """Score every frame and return only its errors: ``keep``, ``variable``, ``n``, ``model``, ``input``.
+
+    One row per frame and variable of ``names`` (the outputs): the values compared and the
+    sums of ``criterion(output, target)`` over them. Frames hold their targets as ``target``. With
+    ``raw_cols``, the channel of ``raw`` that goes with each output, values without a raw input are
+    left out and ``input`` sums the raw input's own errors.
+    """
+    bc = frames.sparkSession.sparkContext.broadcast((spec, weights))
+    forward = forward_for(spec)
+    out_schema = T.StructType(list(frames.select(*keep).schema.fields) + [
+        T.StructField("variable", T.StringType()), T.StructField("n", T.LongType()),
+        T.StructField("model", T.DoubleType()), T.StructField("input", T.DoubleType())])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rb in batches:
+            if rb.num_rows == 0:
+                continue
+            (cells, at), (target, start) = _flat(rb.column(cells_col)), _flat(rb.column("target"))
+            raw, raw_start = _flat(rb.column("raw")) if raw_cols else (None, None)
+            found = []
+            for i, y in _outputs(rb, *bc.value, forward, data_col, h_col, w_col, channels):
+                here, size = cells[at[i]:at[i + 1]].astype(np.int64), y.shape[1]
+                for o, name in enumerate(names):
+                    want = target[start[i] + o * size + here].astype(np.float64)
+                    used = ~np.isnan(want)
+                    sums = [0.0, 0.0]
+                    if raw_cols:
+                        given = np.full(len(want), np.nan) if raw_cols[o] is None else raw[
+                            raw_start[i] + raw_cols[o] * size + here].astype(np.float64)
+                        used &= ~np.isnan(given)
+                        sums[1] = float(criterion(given[used], want[used]).sum())
+                    sums[0] = float(criterion(y[o, here][used], want[used]).sum())
+                    found.append((i, name, int(used.sum()), *sums))
+            row, *columns = zip(*found)
+            yield pa.RecordBatch.from_arrays(
+                [*(rb.column(c).take(pa.array(row)) for c in keep), *map(pa.array, columns)],
+                schema=_arrow_schema(out_schema))
+
+    needed = [*keep, h_col, w_col, data_col, cells_col, "target", *(["raw"] if raw_cols else [])]
+    return frames.select(*dict.fromkeys(needed)).mapInArrow(run, out_schema)
+
+
 def _arrow_schema(schema: T.StructType) -> pa.Schema:
     from pyspark.sql.pandas.types import to_arrow_schema
     return to_arrow_schema(schema)

@@ -15,6 +15,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.channels import Channels
 from ..functions.joins import bounded_broadcast
 from ..operators import frames as FR
 from ..operators import networks as N
@@ -35,9 +36,23 @@ SCORING_CORE = 64
 COMPARE_RANGE = (-10.0, 10.0)
 
 
-def _sq(a: Column, b: Column) -> Column:
-    d = a.cast("double") - b.cast("double")
-    return d * d
+def squared(output: np.ndarray, target: np.ndarray) -> np.ndarray:
+    return (output - target) ** 2
+
+
+def _tiles(t: GridTables, channels: Channels, splits: tuple[str, ...] | None, with_raw: bool,
+           samples: DataFrame | None, core: int, halo: int) -> DataFrame:
+    """Tiles of the selected samples with ``data``, ``target`` and, if asked for, ``raw``."""
+    cells = standardized_cells(t, keep=channels.raw if with_raw else [], channels=channels)
+    if splits:
+        cells = cells.where(F.col("split").isin(*splits))
+    if samples is not None:
+        cells = cells.join(samples, SAMPLE_KEY, "left_semi")
+    outputs = {"data": (channels.x, F.lit(0.0).cast("float")), "target": (channels.y, None)}
+    if with_raw:
+        outputs["raw"] = (channels.raw, None)
+    return FR.tiles_from_cells(FR.with_grid_shape(cells, t.grid_domains), [*SAMPLE_KEY, "split"], outputs,
+                               core, halo)
 
 
 def scored_cells(t: GridTables, model: str, splits: tuple[str, ...] | None = None,
@@ -64,17 +79,8 @@ def scored_cells(t: GridTables, model: str, splits: tuple[str, ...] | None = Non
     halo = N.reach(spec) if halo is None else halo
     channels = N.channels_of(spec)
     out_names = out_names or tuple(channels.predicted)
-    cells = standardized_cells(t, keep=channels.raw if with_raw else [], channels=channels)
-    if splits:
-        cells = cells.where(F.col("split").isin(*splits))
-    if samples is not None:
-        cells = cells.join(samples, SAMPLE_KEY, "left_semi")
-    outputs = {"data": (channels.x, F.lit(0.0).cast("float")), "target": (channels.y, None)}
-    if with_raw:
-        outputs["raw"] = (channels.raw, None)
-    tiled = FR.tiles_from_cells(FR.with_grid_shape(cells, t.grid_domains),
-                                [*SAMPLE_KEY, "split"], outputs, core, halo)
-    carried = [n for n in outputs if n != "data"] + (["data"] if with_inputs else [])
+    tiled = _tiles(t, channels, splits, with_raw, samples, core, halo)
+    carried = ["target", *(["raw"] if with_raw else []), *(["data"] if with_inputs else [])]
     keep = [*SAMPLE_KEY, "split", "wy0", "wx0", "wh", "ww", *carried]
     scored = N.score_arrays(tiled, spec, weights, keep=keep, data_col="data", h_col="wh",
                             w_col="ww", cells_col="core_cells", channels=len(channels.x),
@@ -140,95 +146,64 @@ def predict_multiscale_tiled(spark: SparkSession, data_dir: str) -> DataFrame:
     return tiled_predictions(GridTables(spark, data_dir), MULTISCALE_MODEL)
 
 
-def _pair_terms(pred: tuple[str, str], target: tuple[str, str],
-                also: tuple[str, str] | None = None,
-                criterion: Callable[[Column, Column], Column] = _sq) -> tuple[Column, Column]:
-    """(values used, error sum) over the two channels; a value is used when
-    its target (and ``also`` column) is non-null."""
-    n = s = None
-    for i in range(2):
-        ok = F.col(target[i]).isNotNull() & F.col(pred[i]).isNotNull()
-        if also:
-            ok = ok & F.col(also[i]).isNotNull()
-        ni = F.when(ok, 1).otherwise(0)
-        si = F.when(ok, criterion(F.col(pred[i]), F.col(target[i]))).otherwise(0.0)
-        n = ni if n is None else n + ni
-        s = si if s is None else s + si
-    return n, s
+def scored_errors(t: GridTables, model: str, splits: tuple[str, ...] | None = None, with_raw: bool = False,
+                  criterion: Callable[[np.ndarray, np.ndarray], np.ndarray] = squared) -> DataFrame:
+    """Errors of a checkpoint, summed where they arise: one row per tile and target variable.
+
+    SAMPLE_KEY, split, ``variable``, ``n`` (values with a target) and ``model``, the sum of
+    ``criterion``. With ``with_raw``, only values with a raw input count, and ``input`` sums its error."""
+    spec, weights = N.load_checkpoint(t, model)
+    channels = N.channels_of(spec)
+    tiled = _tiles(t, channels, splits, with_raw, None, SCORING_CORE, N.reach(spec))
+    raw = tuple(channels.inputs.index(v) if v in channels.inputs else None for v in channels.targets)
+    return N.score_errors(tiled, spec, weights, [*SAMPLE_KEY, "split"], criterion, channels.targets, "data",
+                          "wh", "ww", "core_cells", len(channels.x), raw if with_raw else None)
 
 
 PRED = ("u10_pred", "v10_pred")
 TARGET = ("u10_target", "v10_target")
-RAW = ("u10_in", "v10_in")
+
+
+def _mean_errors(errors: DataFrame, by: list[str | Column], **sums: str) -> DataFrame:
+    """n_values and, for each name, the mean of an error sum over them, per ``by``."""
+    return errors.groupBy(*by).agg(F.sum("n").alias("n_values"), *[
+        F.try_divide(F.sum(column), F.sum("n")).alias(name) for name, column in sums.items()])
 
 
 def evaluate_mse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Checkpoint MSE per split over non-null targets, both channels."""
-    t = GridTables(spark, data_dir)
-    n, s = _pair_terms(PRED, TARGET)
-    cells = scored_cells(t, RESIDUAL_MODEL).withColumns({"_n": n, "_s": s})
-    return cells.where(F.col("split").isNotNull()).groupBy("split").agg(
-        F.sum("_n").cast("long").alias("n_values"),
-        F.try_divide(F.sum("_s"), F.sum("_n")).alias("mse"))
+    errors = scored_errors(GridTables(spark, data_dir), RESIDUAL_MODEL).where("split is not null")
+    return _mean_errors(errors, ["split"], mse="model")
 
 
-def evaluate_custom_loss(spark: SparkSession, data_dir: str,
-                         criterion: Callable[[Column, Column], Column] | None = None) -> DataFrame:
-    """Validation and test loss with a caller-chosen per-value criterion
-    (absolute error unless given)."""
+def evaluate_custom_loss(spark: SparkSession, data_dir: str, criterion: Callable[
+        [np.ndarray, np.ndarray], np.ndarray] = lambda output, target: np.abs(output - target)) -> DataFrame:
+    """Validation and test loss with a caller-chosen criterion, which takes arrays of outputs and
+    targets and returns an error for each value (absolute error unless given)."""
     t = GridTables(spark, data_dir)
-    crit = criterion or (lambda a, b: F.abs(a.cast("double") - b.cast("double")))
-    n, s = _pair_terms(PRED, TARGET, criterion=crit)
-    cells = scored_cells(t, RESIDUAL_MODEL, ("val", "test")).withColumns({"_n": n, "_s": s})
-    return cells.groupBy("split").agg(F.sum("_n").cast("long").alias("n_values"),
-                                      F.try_divide(F.sum("_s"), F.sum("_n")).alias("loss"))
-
-
-def _model_and_input(cells: DataFrame) -> dict[str, Column]:
-    n, s_model = _pair_terms(PRED, TARGET, also=RAW)
-    _, s_input = _pair_terms(RAW, TARGET, also=PRED)
-    return {"_n": n, "_sm": s_model, "_si": s_input}
+    return _mean_errors(scored_errors(t, RESIDUAL_MODEL, ("val", "test"), criterion=criterion), ["split"],
+                        loss="model")
 
 
 def mse_per_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per split and variable: checkpoint and raw-input MSE over the same cells."""
-    t = GridTables(spark, data_dir)
-    cells = scored_cells(t, RESIDUAL_MODEL, with_raw=True)
-    errors = []
-    for i, var in enumerate(("u10", "v10")):
-        ok = F.col(TARGET[i]).isNotNull() & F.col(RAW[i]).isNotNull()
-        errors.append(F.struct(
-            F.lit(var).alias("variable"), ok.alias("_ok"),
-            F.when(ok, _sq(F.col(PRED[i]), F.col(TARGET[i]))).alias("_em"),
-            F.when(ok, _sq(F.col(RAW[i]), F.col(TARGET[i]))).alias("_ei")))
-    both = cells.select("split", F.inline(F.array(*errors)))
-    return both.where(F.col("split").isNotNull()).groupBy("split", "variable").agg(
-        F.count(F.when(F.col("_ok"), 1)).alias("n_values"),
-        F.avg("_em").alias("mse_model"), F.avg("_ei").alias("mse_input"))
+    errors = scored_errors(GridTables(spark, data_dir), RESIDUAL_MODEL, with_raw=True)
+    return _mean_errors(errors.where("split is not null"), ["split", "variable"], mse_model="model",
+                        mse_input="input")
 
 
 def model_skill_by_domain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per domain: test MSE of the checkpoint and of the raw input, and the skill."""
-    t = GridTables(spark, data_dir)
-    cells = scored_cells(t, RESIDUAL_MODEL, ("test",), with_raw=True)
-    cells = cells.withColumns(_model_and_input(cells))
-    agg = cells.groupBy("domain").agg(
-        F.sum("_n").cast("long").alias("n_values"),
-        F.try_divide(F.sum("_sm"), F.sum("_n")).alias("mse_model"),
-        F.try_divide(F.sum("_si"), F.sum("_n")).alias("mse_input"))
-    return agg.withColumn("skill", F.when(F.col("mse_input") != 0,
-                                          1 - F.col("mse_model") / F.col("mse_input")))
+    errors = scored_errors(GridTables(spark, data_dir), RESIDUAL_MODEL, ("test",), with_raw=True)
+    return _mean_errors(errors, ["domain"], mse_model="model", mse_input="input").withColumn(
+        "skill", F.when(F.col("mse_input") != 0, 1 - F.col("mse_model") / F.col("mse_input")))
 
 
 def seasonal_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw-input and checkpoint MSE per split and calendar month."""
-    t = GridTables(spark, data_dir)
-    cells = scored_cells(t, RESIDUAL_MODEL, with_raw=True)
-    cells = cells.withColumns(_model_and_input(cells))
-    return cells.where(F.col("split").isNotNull()).groupBy("split", F.month("valid_time").alias("month")).agg(
-        F.sum("_n").cast("long").alias("n_values"),
-        F.try_divide(F.sum("_si"), F.sum("_n")).alias("mse_input"),
-        F.try_divide(F.sum("_sm"), F.sum("_n")).alias("mse_model"))
+    errors = scored_errors(GridTables(spark, data_dir), RESIDUAL_MODEL, with_raw=True)
+    return _mean_errors(errors.where("split is not null"), ["split", F.month("valid_time").alias("month")],
+                        mse_input="input", mse_model="model")
 
 
 def epoch_loss(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -238,10 +213,8 @@ def epoch_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     t = GridTables(spark, data_dir)
     keys = S.sample_keys(t).where(F.col("split").isin("val", "test"))
     batches = S.ordered_batches_of(keys, t.n_files).select(*SAMPLE_KEY, "batch")
-    n, s = _pair_terms(PRED, TARGET)
-    cells = scored_cells(t, RESIDUAL_MODEL, ("val", "test")).withColumns({"_n": n, "_s": s})
-    per_sample = cells.groupBy(*SAMPLE_KEY, "split").agg(F.sum("_n").alias("_n"),
-                                                         F.sum("_s").alias("_s"))
+    per_sample = scored_errors(t, RESIDUAL_MODEL, ("val", "test")).groupBy(*SAMPLE_KEY, "split").agg(
+        F.sum("n").alias("_n"), F.sum("model").alias("_s"))
     per_batch = (per_sample.join(batches, SAMPLE_KEY)
                  .groupBy("split", "domain", "batch").agg(
                      F.count(F.lit(1)).alias("size"),
