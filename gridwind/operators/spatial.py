@@ -1,12 +1,8 @@
 """Spatial windows and channel transforms on the cell table.
 
-``neighbourhood_sum`` is a k x k convolution written as relational work:
-every cell sends its weighted channel sum to each output position its taps
-reach, and one aggregate on (sample, position) adds them up. Rows grow by
-k*k before the aggregate, but the cells are already partitioned by sample,
-so the partial aggregate collapses them inside the task and no extra
-shuffle is planned. The centre tap marks the cell itself, so only positions
-that hold a cell are returned, without a join back.
+``neighbourhood_sum`` is a k x k convolution. Cells are packed into tiles that also hold
+the neighbours their kernel reaches, and each tile is summed as an array, so the
+number of rows does not depend on the kernel.
 """
 
 from __future__ import annotations
@@ -15,6 +11,11 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .frames import tiles_from_cells
+from .networks import conv2d, explode_scores, score_arrays
+
+CORE = 64  # rows and columns of a tile without its neighbours
+
 
 def _linear(weights: np.ndarray, values: list[Column]) -> Column:
     """sum_c weights[c] * values[c], skipping zero weights."""
@@ -32,28 +33,19 @@ def neighbourhood_sum(cells: DataFrame, key: list[str], channels: list[str],
                       out_prefix: str = "out") -> DataFrame:
     """Zero-padded convolution over grid positions ``y``, ``x`` within each
     ``key`` (a sample). ``weights[o, c, i, j]``; i runs southward (y grows),
-    j eastward; the kernel is not flipped. Null inputs count as 0."""
+    j eastward; the kernel is not flipped. Null inputs count as 0. ``cells``
+    also has its grid's rows and columns as ``_h`` and ``_w``; only positions that
+    hold a cell are returned."""
     n_out, n_in, k, k2 = weights.shape
     if k % 2 == 0 or k != k2 or n_in != len(channels):
         raise ValueError("weights must be [out, len(channels), k, k] with odd k")
-    r = (k - 1) // 2
-    vals = [F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in channels]
-    taps = []
-    for i in range(k):
-        for j in range(k):
-            taps.append(F.struct(
-                F.lit((i - r) * dilation).alias("dy"), F.lit((j - r) * dilation).alias("dx"),
-                F.lit(i == r and j == r).alias("own"),
-                *[_linear(weights[o, :, i, j], vals).alias(f"o{o}") for o in range(n_out)]))
-    sent = cells.select(*key, "y", "x", F.explode(F.array(*taps)).alias("t"))
-    got = sent.groupBy(*key, (F.col("y") - F.col("t.dy")).alias("y"),
-                       (F.col("x") - F.col("t.dx")).alias("x")).agg(
-        F.max("t.own").alias("_own"),
-        *[F.sum(f"t.o{o}").alias(f"_s{o}") for o in range(n_out)])
-    return got.where(F.col("_own")).select(
-        *key, "y", "x",
-        *[(F.col(f"_s{o}") + F.lit(float(bias[o]))).alias(f"{out_prefix}{o}")
-          for o in range(n_out)])
+    tiles = tiles_from_cells(cells, key, {"data": (channels, F.lit(0.0).cast("float"))}, CORE,
+                             (k - 1) // 2 * dilation)
+    names = tuple(f"{out_prefix}{o}" for o in range(n_out))
+    summed = score_arrays(tiles, {}, {}, keep=[*key, "wy0", "wx0", "ww"], data_col="data", h_col="wh",
+                          w_col="ww", cells_col="core_cells", channels=n_in, out_names=names,
+                          forward=lambda x, spec, w: conv2d(x, weights, bias, dilation))
+    return explode_scores(summed, key, "ww", names, "wy0", "wx0")
 
 
 def mix_channels(cells: DataFrame, channels: list[str], weights: np.ndarray,

@@ -151,7 +151,7 @@ def fixed_taps(layer: int, n_out: int, n_in: int, k: int) -> tuple[np.ndarray, n
 
 def _filter(t: GridTables, layer: int, k: int, dilation: int) -> DataFrame:
     w, b = fixed_taps(layer, 2, 3, k)
-    cells = FR.inside_grid(static_cells(t), t.grid_domains)
+    cells = FR.with_grid_shape(static_cells(t), t.grid_domains)
     return SP.neighbourhood_sum(cells, CELL_KEY, ["u10_in", "v10_in", "land_mask"], w, b,
                                 dilation)
 

@@ -5,10 +5,12 @@ import math
 import os
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from gridwind.operators import cells as C
 from gridwind.operators import scaling as SC
 from gridwind.operators import spatial as SP
+from gridwind.streaming.jobs import merged_moments, moments_of
 
 T0 = dt.datetime(1940, 1, 1)
 A0 = dt.datetime(2026, 1, 1)
@@ -57,7 +59,8 @@ def test_neighbourhood_sum_matches_brute_force(spark):
     absent = {(0, 0), (5, 6)}  # cells that were never delivered
     rows = [("s", y, x, None if np.isnan(grid[0, y, x]) else float(grid[0, y, x]),
              float(grid[1, y, x])) for y in range(h) for x in range(wd) if (y, x) not in absent]
-    df = spark.createDataFrame(rows, "sample string, y int, x int, a double, b double")
+    df = spark.createDataFrame([(*r, h, wd) for r in rows],
+                               "sample string, y int, x int, a double, b double, _h int, _w int")
     for k, d in ((3, 1), (5, 2)):
         w = np.round(rng.normal(size=(2, 2, k, k)) * 16) / 16
         bias = np.array([0.25, -0.5])
@@ -73,6 +76,20 @@ def test_neighbourhood_sum_matches_brute_force(spark):
             assert r["out1"] == want[1, r["y"], r["x"]]
 
 
+def test_merged_moments_keep_a_small_spread_around_a_large_mean(spark):
+    rng = np.random.default_rng(8)
+    values = 1e6 + rng.standard_normal(5000)
+    df = spark.createDataFrame([(int(k), float(v)) for k, v in zip(rng.integers(0, 40, 5000), values)]
+                               + [(99, None)], "k int, v double")
+    parts = df.groupBy("k").agg(*moments_of(F.col("v"), "t"))
+    row = merged_moments(parts, {"temperature": "t"}).first()
+    assert (row["variable"], row["n"]) == ("temperature", 5000)
+    assert math.isclose(row["mean"], values.mean(), rel_tol=1e-14)
+    assert math.isclose(row["sd"], values.std(), rel_tol=1e-8)
+    empty = merged_moments(parts.limit(0), {"temperature": "t"}).first()
+    assert tuple(empty) == ("temperature", 0, None, None)
+
+
 def test_mix_channels_null_rule(spark):
     df = spark.createDataFrame([(1.0, 2.0), (None, 1.0)], "a double, b double")
     w = np.array([[0.5, -0.25], [1.0, 1.0]])
