@@ -175,7 +175,7 @@ POSITIONS = 1 << 14
 
 def _outputs(rb: pa.RecordBatch, spec: dict, weights: dict[str, np.ndarray], forward: Callable,
              data_col: str, h_col: str, w_col: str, channels: int) -> Iterator[tuple[int, np.ndarray]]:
-    """Row number and outputs ``[O, H * W]`` of every frame in a batch."""
+    """Row number and outputs ``[O, H, W]`` of every frame in a batch."""
     values, at = _flat(rb.column(data_col))
     shapes = {}
     for i, shape in enumerate(zip(rb.column(h_col).to_pylist(), rb.column(w_col).to_pylist())):
@@ -185,8 +185,7 @@ def _outputs(rb: pa.RecordBatch, spec: dict, weights: dict[str, np.ndarray], for
         for start in range(0, len(rows), step):
             some = rows[start:start + step]
             x = np.stack([values[at[i]:at[i + 1]] for i in some]).astype(np.float64)
-            y = forward(x.reshape(len(some), channels, h, w), spec, weights)
-            yield from zip(some, y.reshape(len(some), -1, h * w))
+            yield from zip(some, forward(x.reshape(len(some), channels, h, w), spec, weights))
 
 
 def _flat(column: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
@@ -220,7 +219,7 @@ def score_arrays(frames: DataFrame, spec: dict, weights: dict[str, np.ndarray],
             out = np.empty((len(out_names), len(cells)))
             for i, y in _outputs(rb, *bc.value, forward, data_col, h_col, w_col, channels):
                 here = slice(at[i], at[i + 1])
-                out[:, here] = y[:, cells[here].astype(np.int64)]
+                out[:, here] = y.reshape(len(out), -1)[:, cells[here].astype(np.int64)]
             lists = [pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(values))
                      for values in (cells.astype(np.int32), *out)]
             yield pa.RecordBatch.from_arrays([*(rb.column(c) for c in keep), *lists],
@@ -230,50 +229,36 @@ def score_arrays(frames: DataFrame, spec: dict, weights: dict[str, np.ndarray],
     return frames.select(*needed).mapInArrow(run, out_schema)
 
 
-def score_errors(frames: DataFrame, spec: dict, weights: dict[str, np.ndarray], keep: list[str],
-                 criterion: Callable[[np.ndarray, np.ndarray], np.ndarray], names: tuple[str, ...],
-                 data_col: str, h_col: str, w_col: str, cells_col: str, channels: int,
-                 raw_cols: tuple[int | None, ...] | None = None) -> DataFrame:
-    """Score every frame and return only its errors: ``keep``, ``variable``, ``n``, ``model``, ``input``.
+Measure = Callable[[np.ndarray, dict[str, np.ndarray]], Iterator[tuple]]
 
-    One row per frame and variable of ``names`` (the outputs): the values compared and the
-    sums of ``criterion(output, target)`` over them. Frames hold their targets as ``target``. With
-    ``raw_cols``, the channel of ``raw`` that goes with each output, values without a raw input are
-    left out and ``input`` sums the raw input's own errors.
-    """
+
+def score_measured(frames: DataFrame, spec: dict, weights: dict[str, np.ndarray], keep: list[str],
+                   fields: list[T.StructField], measure: Measure, carry: tuple[str, ...], channels: int,
+                   data_col: str = "data", h_col: str = "wh", w_col: str = "ww") -> DataFrame:
+    """Score every frame and return only what ``measure`` makes of it, so that no value leaves the task.
+
+    ``measure`` takes a frame's outputs ``[O, H, W]`` and the arrays of its ``carry`` columns (nulls
+    as NaN) and yields rows of ``fields``, which are returned next to the ``keep`` columns."""
     bc = frames.sparkSession.sparkContext.broadcast((spec, weights))
     forward = forward_for(spec)
-    out_schema = T.StructType(list(frames.select(*keep).schema.fields) + [
-        T.StructField("variable", T.StringType()), T.StructField("n", T.LongType()),
-        T.StructField("model", T.DoubleType()), T.StructField("input", T.DoubleType())])
+    out_schema = T.StructType([*frames.select(*keep).schema.fields, *fields])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        schema = _arrow_schema(out_schema)
         for rb in batches:
             if rb.num_rows == 0:
                 continue
-            (cells, at), (target, start) = _flat(rb.column(cells_col)), _flat(rb.column("target"))
-            raw, raw_start = _flat(rb.column("raw")) if raw_cols else (None, None)
-            found = []
-            for i, y in _outputs(rb, *bc.value, forward, data_col, h_col, w_col, channels):
-                here, size = cells[at[i]:at[i + 1]].astype(np.int64), y.shape[1]
-                for o, name in enumerate(names):
-                    want = target[start[i] + o * size + here].astype(np.float64)
-                    used = ~np.isnan(want)
-                    sums = [0.0, 0.0]
-                    if raw_cols:
-                        given = np.full(len(want), np.nan) if raw_cols[o] is None else raw[
-                            raw_start[i] + raw_cols[o] * size + here].astype(np.float64)
-                        used &= ~np.isnan(given)
-                        sums[1] = float(criterion(given[used], want[used]).sum())
-                    sums[0] = float(criterion(y[o, here][used], want[used]).sum())
-                    found.append((i, name, int(used.sum()), *sums))
-            row, *columns = zip(*found)
-            yield pa.RecordBatch.from_arrays(
-                [*(rb.column(c).take(pa.array(row)) for c in keep), *map(pa.array, columns)],
-                schema=_arrow_schema(out_schema))
-
-    needed = [*keep, h_col, w_col, data_col, cells_col, "target", *(["raw"] if raw_cols else [])]
-    return frames.select(*dict.fromkeys(needed)).mapInArrow(run, out_schema)
+            held = {c: _flat(rb.column(c)) for c in carry}
+            found = [(i, *row) for i, y in _outputs(rb, *bc.value, forward, data_col, h_col, w_col, channels)
+                     for row in measure(y, {c: v[at[i]:at[i + 1]] for c, (v, at) in held.items()})]
+            if found:
+                row, *columns = zip(*found)
+                yield pa.RecordBatch.from_arrays(
+                    [*(rb.column(c).take(pa.array(row)) for c in keep),
+                     *(pa.array(c, f.type) for c, f in zip(columns, list(schema)[len(keep):]))], schema=schema)
+
+    needed = dict.fromkeys([*keep, h_col, w_col, data_col, *carry])
+    return frames.select(*needed).mapInArrow(run, out_schema)
 
 
 def _arrow_schema(schema: T.StructType) -> pa.Schema:

@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.joins import bounded_broadcast
+from ..operators import networks as N
 from ..operators.pairing import static_cells
 from ..operators.quantiles import ranked_values
 from ..session import job_dir
 from ..sources.sinks import write_run
 from ..sources.tables import GridTables
-from .scoring import RESIDUAL_MODEL, scored_cells
+from .scoring import RESIDUAL_MODEL, scored_cells, tiles_of
 from .training_set import STATS_CTES
 
 ROLES = {"input": "in", "target": "target", "prediction": "pred"}
@@ -69,6 +74,59 @@ def fit_linear_correction(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count("*").alias("n_values"), *[F.avg(c).alias(c) for c in ("mse_input", "mse_linear", "mse_model")])
 
 
+def energy_by_wavelength(field: np.ndarray) -> dict[int, float]:
+    """Energy of a field's cosine waves, summed by the largest power of two not above the wavelength.
+
+    Wavelengths count in grid steps. The energies sum to half the field's variance."""
+    h, w = field.shape
+
+    def waves(size: int) -> np.ndarray:
+        return np.cos(np.pi * np.outer(np.arange(size), np.arange(size) + 0.5) / size)
+    energy = (waves(h) @ field @ waves(w).T / (h * w)) ** 2
+    energy[1:, 1:] *= 2
+    m, n = np.arange(h, dtype=np.int64)[:, None], np.arange(w, dtype=np.int64)
+    inverse = (m * w) ** 2 + (n * h) ** 2
+    inverse[0, 0] = 4 * (h * w) ** 2  # the mean is no wave
+    # Whole numbers decide, so a wavelength of exactly a power of two falls on the right side.
+    power = (np.frexp((4 * (h * w) ** 2 // inverse).astype(np.float64))[1] - 1) // 2
+    energy[0, 0] = 0
+    waves_there = np.ones((h, w), bool)
+    waves_there[0, 0] = False
+    return {1 << int(k): float(energy[power == k].sum()) for k in np.unique(power[waves_there])}
+
+
+def wind_energy_by_scale(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per domain, role and band of wavelengths, the mean energy of the test samples' winds. What
+    re-interpolation takes away are short waves; this shows how much of them the correction brings back.
+
+    Positions without input or target count as the mean of the others in every role; samples
+    with a component that has neither anywhere are left out. A sample is transformed as a whole."""
+    t = GridTables(spark, data_dir)
+    spec, weights = N.load_checkpoint(t, RESIDUAL_MODEL)
+    channels = N.channels_of(spec)
+    widest = t.grid_domains.agg(F.max(F.greatest("n_lat", "n_lon"))).first()[0] or 1
+    frames = tiles_of(t, channels, ("test",), True, None, widest, 0)
+
+    def energies(outputs: np.ndarray, held: dict[str, np.ndarray]) -> Iterator[tuple]:
+        target, raw = (held[c].astype(np.float64).reshape(-1, *outputs.shape[1:]) for c in ("target", "raw"))
+        sums = {}
+        for v in WIND:
+            o, i = channels.targets.index(v), channels.inputs.index(v)
+            known = ~np.isnan(target[o]) & ~np.isnan(raw[i])
+            if not known.any():
+                return
+            for role, field in (("input", raw[i]), ("target", target[o]), ("prediction", outputs[o])):
+                for band, energy in energy_by_wavelength(np.where(known, field, field[known].mean())).items():
+                    sums[role, band] = sums.get((role, band), 0.0) + energy
+        yield from ((*key, energy) for key, energy in sums.items())
+
+    fields = [T.StructField("role", T.StringType()), T.StructField("wavelength_from", T.IntegerType()),
+              T.StructField("energy", T.DoubleType())]
+    found = N.score_measured(frames, spec, weights, ["domain"], fields, energies, ("target", "raw"), len(channels.x))
+    return found.groupBy("domain", "role", "wavelength_from").agg(
+        F.count("*").alias("n_samples"), F.avg("energy").alias("energy"))
+
+
 # The same errors without the network, which SQL cannot score.
 LINEAR_CORRECTION_SQL = f"""
 WITH {STATS_CTES},

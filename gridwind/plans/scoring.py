@@ -9,11 +9,12 @@ back to the cell table.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.channels import Channels
 from ..functions.joins import bounded_broadcast
@@ -40,8 +41,8 @@ def squared(output: np.ndarray, target: np.ndarray) -> np.ndarray:
     return (output - target) ** 2
 
 
-def _tiles(t: GridTables, channels: Channels, splits: tuple[str, ...] | None, with_raw: bool,
-           samples: DataFrame | None, core: int, halo: int) -> DataFrame:
+def tiles_of(t: GridTables, channels: Channels, splits: tuple[str, ...] | None, with_raw: bool,
+             samples: DataFrame | None, core: int, halo: int) -> DataFrame:
     """Tiles of the selected samples with ``data``, ``target`` and, if asked for, ``raw``."""
     cells = standardized_cells(t, keep=channels.raw if with_raw else [], channels=channels)
     if splits:
@@ -79,7 +80,7 @@ def scored_cells(t: GridTables, model: str, splits: tuple[str, ...] | None = Non
     halo = N.reach(spec) if halo is None else halo
     channels = N.channels_of(spec)
     out_names = out_names or tuple(channels.predicted)
-    tiled = _tiles(t, channels, splits, with_raw, samples, core, halo)
+    tiled = tiles_of(t, channels, splits, with_raw, samples, core, halo)
     carried = ["target", *(["raw"] if with_raw else []), *(["data"] if with_inputs else [])]
     keep = [*SAMPLE_KEY, "split", "wy0", "wx0", "wh", "ww", *carried]
     scored = N.score_arrays(tiled, spec, weights, keep=keep, data_col="data", h_col="wh",
@@ -154,10 +155,25 @@ def scored_errors(t: GridTables, model: str, splits: tuple[str, ...] | None = No
     ``criterion``. With ``with_raw``, only values with a raw input count, and ``input`` sums its error."""
     spec, weights = N.load_checkpoint(t, model)
     channels = N.channels_of(spec)
-    tiled = _tiles(t, channels, splits, with_raw, None, SCORING_CORE, N.reach(spec))
-    raw = tuple(channels.inputs.index(v) if v in channels.inputs else None for v in channels.targets)
-    return N.score_errors(tiled, spec, weights, [*SAMPLE_KEY, "split"], criterion, channels.targets, "data",
-                          "wh", "ww", "core_cells", len(channels.x), raw if with_raw else None)
+    tiles = tiles_of(t, channels, splits, with_raw, None, SCORING_CORE, N.reach(spec))
+
+    def errors(outputs: np.ndarray, held: dict[str, np.ndarray]) -> Iterator[tuple]:
+        cells = held["core_cells"].astype(np.int64)
+        target = held["target"].reshape(len(outputs), -1)[:, cells].astype(np.float64)
+        raw = held["raw"].reshape(len(channels.inputs), -1)[:, cells].astype(np.float64) if with_raw else None
+        for o, name in enumerate(channels.targets):
+            used, of_input = ~np.isnan(target[o]), 0.0
+            if with_raw:
+                given = raw[channels.inputs.index(name)] if name in channels.inputs else np.full(len(cells), np.nan)
+                used &= ~np.isnan(given)
+                of_input = float(criterion(given[used], target[o][used]).sum())
+            output = outputs[o].reshape(-1)[cells][used]
+            yield name, int(used.sum()), float(criterion(output, target[o][used]).sum()), of_input
+
+    fields = [T.StructField("variable", T.StringType()), T.StructField("n", T.LongType()),
+              T.StructField("model", T.DoubleType()), T.StructField("input", T.DoubleType())]
+    return N.score_measured(tiles, spec, weights, [*SAMPLE_KEY, "split"], fields, errors,
+                            ("core_cells", "target", *(["raw"] if with_raw else [])), len(channels.x))
 
 
 PRED = ("u10_pred", "v10_pred")

@@ -116,6 +116,14 @@ def shuffled_batches(spark: SparkSession, data_dir: str, epochs: int = EPOCHS) -
         "epoch", "domain", "year", "member", "valid_time", "batch", "position")
 
 
+def shuffled_batches_equivalence(spark: SparkSession, data_dir: str, epochs: int = EPOCHS) -> DataFrame:
+    """Training batches shuffled by a fixed rule, to compare the batches of different engines."""
+    t = GridTables(spark, data_dir)
+    keys = S.sample_keys(t).where(F.col("split") == "train")
+    return S.fixed_order_batches_of(keys, epochs, t.n_files).select(
+        "epoch", "domain", "year", "member", "valid_time", "batch", "position")
+
+
 def first_batch_keys(t: GridTables) -> DataFrame:
     """Batch 0 of every domain's test samples, with positions."""
     keys = S.sample_keys(t).where(F.col("split") == "test")
@@ -214,6 +222,18 @@ SELECT split, domain, year, member, valid_time, CAST(rk // 16 AS INT) AS batch,
 FROM obatch
 """
 
+SHUFFLED_BATCHES_EQUIVALENCE_SQL = f"""
+WITH {STATS_CTES},
+d AS (SELECT e.range AS epoch, k.*, md5('17|' || e.range || '|' || member || '|' || domain || '|' || year || '|'
+                                        || strftime(valid_time, '%Y-%m-%d %H:%M:%S.%f')) AS digest
+      FROM skeys k, range(5) e WHERE split = 'train'),
+r AS (SELECT *, row_number() OVER (PARTITION BY epoch, domain ORDER BY digest, member, valid_time) - 1 AS rk
+      FROM d)
+SELECT CAST(epoch AS INT) AS epoch, domain, year, member, valid_time, CAST(rk // 16 AS INT) AS batch,
+       CAST(rk % 16 AS INT) AS position
+FROM r
+"""
+
 FIRST_BATCH_SQL = f"""
 WITH {STATS_CTES}
 SELECT s.domain, s.year, CAST(o.rk AS INT) AS position, s.member, s.valid_time, s.y, s.x,
