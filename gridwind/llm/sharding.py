@@ -1,8 +1,8 @@
 """Even shards that keep linked documents together, by balanced label propagation.
 
 Documents with equal texts are linked. All start spread over the shards; in every
-round, documents move to the shard that already holds most of their neighbours, as far
-as its quota of free places allows. Linked documents in one shard are interchangeable,
+round, documents move to the shard that already holds most of their neighbours, in exchange for
+others or as far as its quota of free places allows. Linked documents in one shard are interchangeable,
 so the rounds work on their numbers per group and shard. Documents without links then
 fill the shards up, so that their row counts differ by one at most.
 """
@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from gridwind.llm.storage import landed
 
-ROUNDS = 12
+PATIENCE = 3  # rounds without fewer documents apart from their neighbours, after which it ends
 # Rows numbered by one task.
 NUMBERED_TOGETHER = 20_000
 
@@ -39,34 +39,63 @@ def _at(upto: list[int], x) -> Column:
                               for s, u in enumerate(upto))), lambda r: r["upto"] > x)[0]["shard"]
 
 
+def _allowed(wanted: dict[tuple[int, int], int], free: list[int]) -> dict[tuple[int, int], int]:
+    """How many documents may move from one shard to another, given how many want to.
+
+    Shards exchange equal numbers, and what else wants in shares a shard's free places.
+    """
+    swapped = {(a, b): min(n, wanted.get((b, a), 0)) for (a, b), n in wanted.items()}
+    left = {pair: n - swapped[pair] for pair, n in wanted.items()}
+    for to, places in enumerate(free):
+        for pair in sorted((p for p in left if p[1] == to), key=left.get, reverse=True):
+            more = min(left[pair], places)
+            swapped[pair] += more
+            places -= more
+    return swapped
+
+
 def propagate(linked: DataFrame, places: list[int]) -> DataFrame:
     """Where linked documents (link, doc_id) go: (link, shard, n), using ``places`` of each shard.
 
-    They start at random in proportion to the free places, then move in rounds.
+    They start at random in proportion to the free places. In every round, each group wants to gather in one
+    of its shards. Shards exchange documents or take them in where they have room, until that
+    brings no more neighbours together.
     """
     upto = list(accumulate(places))
     start = _at(upto, F.pmod(F.xxhash64("doc_id"), F.lit(max(1, upto[-1]))))
     cells = landed(linked.groupBy("link", F.coalesce(start, F.lit(0)).alias("shard")).agg(
         F.count("*").alias("n")), "cells")
     parts = 1 + cells.count() // NUMBERED_TOGETHER
-    for _ in range(ROUNDS):
+    part = F.pmod(F.xxhash64("link"), F.lit(parts))
+    turn, idle, least = 0, 0, None
+    while idle < PATIENCE:
+        turn += 1
         used = {r["shard"]: r["n"] for r in cells.groupBy("shard").agg(F.sum("n").alias("n")).collect()}
-        free = F.array(*(F.lit(max(0, n - used.get(s, 0))) for s, n in enumerate(places)))
-        goal = cells.where(F.get(free, "shard") > 0).groupBy("link").agg(
-            F.max(F.struct("n", (-F.col("shard")).alias("s"))).alias("best")).select(
-            "link", F.col("best.n").alias("there"), (-F.col("best.s")).alias("to"))
-        # The free places of a shard are shared out, so that no task has to rank all who want in.
-        queue = Window.partitionBy("to", F.pmod(F.xxhash64("link"), F.lit(parts))).orderBy(
-            F.desc("there"), "link", "shard")
-        moves = landed(cells.join(goal, "link").where(
-            "shard <> to and (there > n or there = n and to < shard)").withColumn(
-            "ahead", F.sum("n").over(queue) - F.col("n")).select("link", "shard", "to", F.least(
-                F.col("n"), F.ceil(F.get(free, "to") / parts) - F.col("ahead")).alias("moved")).where(
-            "moved > 0"), "moves")
-        if moves.isEmpty():
+        free = [max(0, n - used.get(s, 0)) for s, n in enumerate(places)]
+        # A shard that one group fills is done: others of the group gather in the next best.
+        open_ = cells.where(F.col("n") < F.get(F.array(*map(F.lit, places)), "shard"))
+        # Chance names the shard to join, the more likely the more of the group it holds.
+        chance = (F.shiftrightunsigned(F.xxhash64("link", "shard", F.lit(turn)), 11) + 1) / float(1 << 53)
+        goal = open_.groupBy("link").agg(
+            F.max_by("shard", F.log(chance) / F.pow("n", F.lit(2))).alias("to"),
+            (F.sum("n") - F.max("n")).alias("_apart")).where("_apart > 0")
+        goal = landed(goal, "goals")
+        apart = goal.agg(F.sum("_apart")).first()[0] or 0
+        idle = idle + 1 if least is not None and apart >= least else 0
+        least = apart if least is None else min(least, apart)
+        if not apart:
             break
-        cells = landed(cells.unionByName(moves.select("link", "shard", (-F.col("moved")).alias("n")))
-                       .unionByName(moves.select("link", F.col("to").alias("shard"),
+        moves = landed(open_.join(goal, "link").where("shard <> to").select("link", "shard", "to", "n"), "moves")
+        wanted = {(r["shard"], r["to"]): r["n"] for r in
+                  moves.groupBy("shard", "to").agg(F.sum("n").alias("n")).collect()}
+        allowed = F.create_map(*(F.lit(x) for (a, b), n in _allowed(wanted, free).items()
+                                 for x in (a * len(places) + b, n)))[F.col("shard") * len(places) + F.col("to")]
+        # What may move is shared out, so that no task has to rank all who want to.
+        share = F.floor(allowed / parts) + (part < allowed % parts).cast("long")
+        ahead = F.sum("n").over(Window.partitionBy("shard", "to", part).orderBy("link")) - F.col("n")
+        moved = moves.withColumn("moved", F.least("n", share - ahead)).where("moved > 0")
+        cells = landed(cells.unionByName(moved.select("link", "shard", (-F.col("moved")).alias("n")))
+                       .unionByName(moved.select("link", F.col("to").alias("shard"),
                                                  F.col("moved").alias("n")))
                        .groupBy("link", "shard").agg(F.sum("n").alias("n")).where("n > 0"), "cells")
     return cells
@@ -76,7 +105,8 @@ def assign_shards(docs: DataFrame, shards: int) -> DataFrame:
     """doc_id, size, text_crc32, shard and slot of every document.
 
     ``size`` is the UTF-8 length of the text plus 8; a null text counts as empty.
-    Slots run from 0 without gaps in every shard, and shards differ by one row at most.
+    Slots run from 0 without gaps in every shard, and shards differ by one row at most. Other columns
+    are ignored; an empty table gives no rows.
     """
     text = F.coalesce("text", F.lit(""))
     rows = landed(docs.select("doc_id", (F.octet_length(text) + 8).cast("long").alias("size"),

@@ -31,3 +31,15 @@ def test_only_copies_and_tiny_tables(spark):
     _check(assign_shards(documents(spark, ["same"] * 50), 8).collect(), 50, 8)
     _check(assign_shards(documents(spark, ["a", None, ""]), 8).collect(), 3, 8)
     assert assign_shards(documents(spark, ["a"]).limit(0), 8).collect() == []
+
+
+def test_copies_of_every_row_stay_together(spark):
+    """When every row has a copy, no place is free: shards have to exchange rows."""
+    for size in (2, 3):
+        docs = documents(spark, [f"text {i // size}" for i in range(6000)])
+        rows = assign_shards(docs, 24).collect()
+        shards = {}
+        for r in rows:
+            shards.setdefault(r.doc_id // size, set()).add(r.shard)
+        assert {sum(r.shard == s for r in rows) for s in range(24)} == {250}
+        assert sum(len(x) > 1 for x in shards.values()) < 0.05 * len(shards)
