@@ -171,6 +171,10 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_new_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents without repeated lines; those left without any text go."""
-    return remove_repeated_lines(docs).where(
-        "n_removed = 0 or text rlike '[^ \\\\t-\\\\r]'").select(*docs.columns)
+    """The documents without repeated lines; those left without any text go.
+
+    Null and empty texts stay, as do all columns, whatever their names; an empty table stays empty.
+    """
+    plain = [c if c in ("doc_id", "text") else f"_{i}" for i, c in enumerate(docs.columns)]
+    return remove_repeated_lines(docs.toDF(*plain)).where(
+        "n_removed = 0 or text rlike '[^ \\\\t-\\\\r]'").select(*plain).toDF(*docs.columns)

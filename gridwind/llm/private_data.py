@@ -9,6 +9,8 @@ different and nobody's real data is put in another's place.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from gridwind.llm.storage import landed
@@ -28,7 +30,9 @@ PATTERNS = {
               r"|\b(?i:password|passwd|token|secret|api_?key)\s{0,3}[=:]\s{0,3}[\"']?[A-Za-z0-9+/_-]{8,}",
     "ip": r"\b(?:\d{1,3}\.){3}\d{1,3}\b",
     "iban": rf"\b(?=[A-Z]{{2}}\d\d)(?:{_IBANS}|[A-Z]{{2}}\d\d(?: ?\d{{4}}){{3,7}})\b",
-    "card": r"\b\d(?:[ -]?\d){12,18}\b",
+    # In one piece or in the groups printed on cards; of these, only numbers with a valid check
+    # digit count, so that most order numbers and the like stay.
+    "card": r"\b(?=[2-6])(?:\d{14,19}|\d{4}(?:[ -]\d{4}){3}(?:[ -]?\d{1,3})?|\d{4}[ -]\d{6}[ -]\d{4,5})\b",
     "ssn": r"\b\d{3}-\d{2}-\d{4}\b",
     "phone": r"(?:\+1[ .-]?)?(?:\(\d{3}\)|\b\d{3})[ .-]?\d{3}[ .-]\d{4}\b"
              r"|(?<![\w+])\+[1-9](?:[ ./()-]{0,2}\d){7,14}(?!\d)",
@@ -95,7 +99,14 @@ def _surrogate(kind: Column, entity: Column, seed: Column, attempt: int) -> Colu
         return F.concat(head, _redrawn(F.substring(entity, F.length(head) + 1, F.length(entity)), seed))
     tail = F.regexp_extract(entity, r"\.[A-Za-z]+$", 0)
     local = F.substring(entity, F.lit(1), F.length(entity) - F.length(tail))
-    return F.when(kind == "email", F.concat(_redrawn(local, seed), tail)).when(
+    # Short addresses may run out, so later attempts put more letters in front.
+    more = F.substring(F.translate(seed, "0123456789", "ghijklmnop"), 1, max(0, attempt - 3))
+    number = F.substring(F.concat(F.substring(entity, 1, 1), _redrawn(F.substring(entity, F.lit(2), F.length(entity)), seed)),
+                         F.lit(1), F.length(entity) - 1)
+    checked = F.filter(F.transform(F.sequence(F.lit(0), F.lit(9)), lambda d: F.concat(
+        number, d.cast("string"))), lambda n: F.call_function("luhn_check", n))[0]
+    return F.when(kind == "email", F.concat(more, _redrawn(local, seed), tail)).when(
+        kind == "card", checked).when(
         kind == "ip", F.array_join(F.transform(
             F.split(entity, "\\."), lambda _, i: (_number(seed, i, 254) + 1).cast("string")), ".")).when(
         kind.isin(*NAMES), _name(entity, kind, seed, 4 + attempt)).when(
@@ -132,19 +143,21 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
         attempt += 1
 
 
-def replace_private_data(docs: DataFrame, key: str = "surrogates") -> DataFrame:
+def replace_private_data(docs: DataFrame, key: str | None = None) -> DataFrame:
     """The documents with every detected entity in ``text`` replaced by its surrogate.
 
     Emails, passwords and access keys, IP addresses, IBANs, card, social security and
     phone numbers, and names after a title are found by pattern. Where a document names
     somebody with a title, the parts of that name are also replaced in the rest of it. The same ``key``
     gives the same surrogates for the same corpus; whoever lacks it cannot rebuild
-    them from guesses. Texts without entities, null texts and all other columns
-    stay as they are.
+    them from guesses. Unless given, it is drawn at random and forgotten. Texts without
+    entities, null texts and all other columns stay as they are.
     """
+    key = key or secrets.token_hex(32)
     entity = F.regexp_extract_all("text", F.lit(ANY), F.lit(0))
     found = docs.select(F.col("doc_id").alias("_doc"), F.explode(F.array_distinct(
-        entity)).alias("entity")).withColumn("kind", _kind(F.col("entity")))
+        entity)).alias("entity")).withColumn("kind", _kind(F.col("entity"))).where(
+        (F.col("kind") != "card") | F.call_function("luhn_check", F.regexp_replace("entity", "[ -]", "")))
     parts = F.when(F.col("kind").isin(*NAMES), F.slice(F.split("entity", " "), 2, 9)).otherwise(
         F.array(_identity(F.col("kind"), F.col("entity"))))
     mentions = landed(found.select("*", F.posexplode(parts).alias("place", "identity")), "mentions")
