@@ -33,7 +33,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All stages over the documents of a data folder, each stored before the next reads it."""
+    """All stages over the documents of a data folder, each stored before the next reads it.
+
+    Null and letterless texts go in the first stage. Further columns may have any names and travel
+    with their documents up to the last stage, which returns pieces. An empty table gives no pieces.
+    """
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     for _, stage in STAGES[:-1]:
         docs = landed(stage(spark, docs, data_dir), "stage")
