@@ -24,13 +24,17 @@ def conversations_of(turns: DataFrame) -> DataFrame:
                                                            t["text"].alias("text"))).alias("turns"))
 
 
+def _plain(said: Column) -> Column:
+    """What was said, or the role it was said in; marks that would end or start a turn are broken up."""
+    return F.regexp_replace(said, r"<\|(im_start|im_end)\|>", "<| $1 |>")
+
+
 def _head(turn: Column) -> Column:
-    return F.concat(F.lit(START), turn["role"], F.lit("\n"))
+    return F.concat(F.lit(START), _plain(turn["role"]), F.lit("\n"))
 
 
 def _body(turn: Column) -> Column:
-    """A turn's text; marks that would end or start a turn are broken up."""
-    return F.regexp_replace(turn["text"], r"<\|(im_start|im_end)\|>", "<| $1 |>")
+    return _plain(turn["text"])
 
 
 def _rendered(turns: Column) -> Column:
