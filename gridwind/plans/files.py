@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import is_missing, on_grid, split_of_year
+from ..functions.joins import bounded_broadcast
 from ..operators.cells import CELL_KEY, VALUE_VARS
 from ..sources.tables import GridTables
 
@@ -88,7 +89,7 @@ def file_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     axes = t.grid_domains.select("domain", "lat_north", "lon_west", "step_deg", "n_lat", "n_lon")
     fa = files.join(F.broadcast(axes), "domain")
     rows = (t.field_cells.select("file_id", "valid_time", "latitude", "longitude")
-            .join(F.broadcast(fa), "file_id")
+            .join(bounded_broadcast(fa, t.n_files), "file_id")
             .repartition("file_id", "valid_time"))
     grid_ok = on_grid(F.col("latitude"), F.col("longitude"), F.col("lat_north"),
                       F.col("lon_west"), F.col("step_deg"), F.col("n_lat"), F.col("n_lon"))
