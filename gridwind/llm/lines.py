@@ -18,11 +18,13 @@ from gridwind.llm.near_copies import band_keys, mix, span_hashes_of
 from gridwind.llm.storage import bound_batches, landed
 from gridwind.llm.word_pieces import code_values
 
-SHINGLE = 8  # characters
+SHINGLE = 8  # characters, a power of two
 SIMILARITY = 0.8
 # 12 bands of 4 minima: two lines with similarity 0.8 share a band with a
 # probability of 0.998.
 BANDS, ROWS = 12, 4
+# Buckets of lines that one task sorts at once when it looks for shared ones.
+RANGE_BUCKETS = 1 << 20
 _FACTORS = (mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)) >> np.uint64(32)).astype(
     np.uint32) | np.uint32(1)
 
@@ -39,30 +41,47 @@ def line_spans(texts: list[str]) -> tuple[np.ndarray, ...]:
     Lines without a letter or digit always stay: brackets, list marks and the like repeat
     for good reasons.
     """
-    codes = np.frombuffer("\n".join(texts).encode("utf-32-le"), np.uint32)
-    ends = np.append(np.flatnonzero(codes == 10), len(codes))
+    codes = np.frombuffer("\n".join([*texts, ""]).encode("utf-32-le"), np.uint32)
+    ends = np.flatnonzero(codes == 10)
     starts = np.append(0, ends[:-1] + 1)
     first = np.zeros(len(texts), np.int64)
     first[1:] = np.cumsum([t.count("\n") + 1 for t in texts[:-1]])
     line = np.arange(len(starts))
     doc = np.searchsorted(first, line, side="right") - 1
-    wordy = np.append(0, np.cumsum(_wordy()[codes]))
-    said = wordy[ends] > wordy[starts]
+    said = np.logical_or.reduceat(_wordy()[codes], starts)
     return codes, doc[said], (line - first[doc])[said], starts[said], ends[said]
 
 
+@once_per_worker
+def _short_code_values() -> np.ndarray:
+    """A mixed 32-bit value per code point."""
+    return (code_values() >> np.uint64(32)).astype(np.uint32)
+
+
+def _stir(x: np.ndarray) -> np.ndarray:
+    return (x ^ (x >> np.uint32(15))) * np.uint32(0x9E3779B1)
+
+
 def _shingles(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray):
-    """32-bit shingle hashes of all lines and where each line's begin."""
-    def hashes(start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        return (span_hashes_of(code_values()[codes], start, end) >> np.uint64(32)).astype("<u4")
-    at = np.arange(len(codes))
-    every = hashes(at, np.minimum(at + SHINGLE, len(codes)))
+    """32-bit shingle hashes of all lines, which ascend, and where each line's begin."""
+    value = _short_code_values()[codes]
+    every, width = value.copy(), 1
+    while width < SHINGLE:  # a hash of twice the width from two neighbouring ones
+        every[:-width] = _stir(every[:-width]) + every[width:]
+        width *= 2
+    short = np.flatnonzero(ends - starts < SHINGLE)
+    whole = (ends - starts)[short].astype(np.uint32)
+    for k in range(SHINGLE - 1):
+        at = starts[short] + k
+        inside = at < ends[short]
+        whole[inside] = _stir(whole[inside]) + value[at[inside]]
+    every[starts[short]] = whole
+    every = _stir(every)
     count = np.maximum(ends - starts - SHINGLE + 1, 1)
-    begin = np.cumsum(count) - count
-    shingles = every[np.repeat(starts - begin, count) + np.arange(count.sum())]
-    short = ends - starts < SHINGLE
-    shingles[begin[short]] = hashes(starts[short], ends[short])
-    return shingles, begin
+    step = np.zeros(len(codes) + 1, np.int8)
+    step[starts] = 1
+    step[starts + count] -= 1
+    return every[np.cumsum(step[:-1], dtype=np.int8).view(bool)], np.cumsum(count) - count
 
 
 def signed_lines(docs: DataFrame) -> DataFrame:
@@ -93,14 +112,16 @@ def _shingle_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """Sorted shingles of the wanted lines (doc_id, line, id), a stored table."""
     def collect(batches):
         for part in text_slices(batches):
-            codes, doc, line, starts, ends = line_spans(texts_of(part))
-            asked = {(i, n): key for i, row in enumerate(part.column("wanted").to_pylist())
-                     for n, key in ((x["line"], x["id"]) for x in row)}
-            pick = [k for k, x in enumerate(zip(doc.tolist(), line.tolist())) if x in asked]
-            shingles, begin = _shingles(codes, starts[pick], ends[pick])
+            ids, said = [], []
+            for text, asked in zip(part.column("text"), part.column("wanted").to_pylist()):
+                lines = text.as_py().split("\n")
+                ids += [x["id"] for x in asked]
+                said += [lines[x["line"]] for x in asked]
+            codes, _, _, starts, ends = line_spans(said)
+            shingles, begin = _shingles(codes, starts, ends)
             yield pa.RecordBatch.from_arrays(
-                [pa.array([asked[doc[k], line[k]] for k in pick], pa.int64()),
-                 pa.array([np.unique(x).tobytes() for x in np.split(shingles, begin[1:])][:len(pick)],
+                [pa.array(ids, pa.int64()),
+                 pa.array([np.unique(x).tobytes() for x in np.split(shingles, begin[1:])],
                           pa.binary())], ["id", "units"])
 
     per_doc = bounded_broadcast(wanted.groupBy("doc_id").agg(
@@ -109,6 +130,45 @@ def _shingle_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
         "text", "wanted").mapInArrow(collect, "id long, units binary")
 
 
+def _shared_buckets(lines: DataFrame) -> DataFrame:
+    """Buckets (bucket) that hold several different lines of a stored table (id, buckets).
+
+    Tasks deal sorted runs of buckets to ranges of bucket numbers, instead of a row for
+    each bucket of each line. A run names a bucket once, however many lines are in it.
+    """
+    ranges = lines.count() * BANDS // RANGE_BUCKETS + 1
+    bounds = np.array([-2**63 + i * (2**64 // ranges) for i in range(1, ranges)], np.int64)
+
+    def runs(keys: np.ndarray, ids: np.ndarray, shared: np.ndarray):
+        order = np.argsort(keys)
+        keys, ids, shared = keys[order], ids[order], shared[order]
+        new = np.append(True, keys[1:] != keys[:-1])
+        shared[1:] |= ~new[1:] & (ids[1:] != ids[:-1])
+        heads = np.flatnonzero(new)
+        return keys[heads], ids[heads], np.logical_or.reduceat(shared, heads)
+
+    def deal(batches):
+        for batch in batches:
+            if batch.num_rows:
+                keys = batch.column("buckets").flatten().to_numpy()
+                ids = np.repeat(batch.column("id").to_numpy(), BANDS)
+                keys, ids, shared = runs(keys, ids, np.zeros(len(keys), bool))
+                at = np.concatenate([[0], np.searchsorted(keys, bounds), [len(keys)]]).astype(np.int32)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.arange(ranges, dtype=np.int32)),
+                     *(pa.ListArray.from_arrays(pa.array(at), pa.array(x)) for x in (keys, ids, shared))],
+                    ["range", "keys", "ids", "shared"])
+
+    def join(rows: pa.Table) -> pa.Table:
+        keys, _, shared = runs(*(rows.column(c).combine_chunks().flatten().to_numpy(
+            zero_copy_only=False) for c in ("keys", "ids", "shared")))
+        return pa.table({"bucket": keys[shared]})
+
+    return lines.select("id", "buckets").mapInArrow(
+        deal, "range int, keys array<long>, ids array<long>, shared array<boolean>").where(
+        "size(keys) > 0").groupBy("range").applyInArrow(join, "bucket long")
+
+
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """Lines to remove (doc_id, line): all but the first of each group of similar lines."""
     lines = landed(signed_lines(docs), "lines")
@@ -116,8 +176,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     distinct = lines.groupBy("id").agg(F.min(spot).alias("first"))
     # Copies of a line share its id and buckets, so they meet nobody by themselves.
     every = lines.select(F.explode("buckets").alias("bucket"), "id")
-    several = landed(every.groupBy("bucket").agg(F.min("id").alias("_a"), F.max("id").alias("_b"))
-                     .where("_a < _b").select("bucket"), "crowded")
+    several = landed(_shared_buckets(lines), "crowded")
     crowded = bounded_broadcast(several, several.count())
     members = landed(every.join(crowded, "bucket", "left_semi").distinct(), "members")
     wanted = distinct.join(members.select("id").distinct(), "id", "left_semi").select("first.*", "id")
