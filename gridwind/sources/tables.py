@@ -113,6 +113,17 @@ class GridTables:
         chosen.grid_files = self.grid_files.where(files)
         return chosen
 
+    def landed_year(self, cells: DataFrame, year: int) -> GridTables:
+        """The same tables with the file headers of one year and their landed cells.
+
+        ``cells`` is the clean cell table of the cell ingest. As it is partitioned by
+        year, jobs over the returned tables read that year's files only, not
+        all deliveries. Rows that the ingest rejected are missing.
+        """
+        chosen = self.only(self.grid_files["year"] == year)
+        chosen.field_cells = cells.where(cells["year"] == year).select(*FIELD_CELLS.names)
+        return chosen
+
     @cached_property
     def grid_domains(self) -> DataFrame:
         return self._read("grid_domains")
