@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
-def run_folder(path: str) -> str:
+def run_folder(path: str, prefix: str = "") -> str:
     """A folder of its own for one run under ``path``, named by its time."""
-    return f"{path}/{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}"
+    return f"{path}/{prefix}{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}"
 
 
 def write_run(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -74,4 +74,4 @@ def test_a_state_table_whose_first_batch_was_empty(spark, tmp_path):
     path = f"{tmp_path}/state"
     for batch in (rows.where("n > 1"), rows, rows.withColumn("n", F.lit(2))):
         TB.upsert(batch, path, ["domain", TB.DAY], lambda df: df, replace_keys=["domain", "valid_time"])
-    assert [r.n for r in TB.read_table(spark, path, rows.schema).collect()] == [2]
+    assert [r.n for r in TB.read_keyed(spark, path, rows.schema).collect()] == [2]
