@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import grid_col, grid_row, nan_to_null, on_grid
 from ..functions.joins import bounded_broadcast
+from ..functions.partitions import spread
 from ..operators.frames import gather_frames
 from ..session import job_dir
 from ..sources.sinks import write_run
@@ -40,14 +41,14 @@ def in_time(rows: DataFrame, seen: DataFrame) -> DataFrame:
         "_mark is null or valid_time >= _mark").drop("_mark")
 
 
-def packed(rows: DataFrame, domains: DataFrame) -> DataFrame:
+def packed(rows: DataFrame, domains: DataFrame, n_rows: int) -> DataFrame:
     """One frame per FRAME with a row on the domain's grid, from the latest version of each cell."""
     axes = F.broadcast(domains.select("domain", "lat_north", "lon_west", "step_deg", "n_lat", "n_lon"))
     where = [F.col(c) for c in ("latitude", "longitude", "lat_north", "lon_west", "step_deg")]
     placed = rows.join(axes, "domain").where(on_grid(*where, F.col("n_lat"), F.col("n_lon"))).select(
         *FRAME, grid_row(where[0], where[2], where[4]).alias("y"), grid_col(where[1], where[3], where[4]).alias("x"),
         F.col("n_lat").alias("_h"), F.col("n_lon").alias("_w"), "u10", "v10", "arrived_at")
-    current = placed.repartition(*FRAME).groupBy(*FRAME, "y", "x").agg(
+    current = spread(placed, n_rows, *FRAME).groupBy(*FRAME, "y", "x").agg(
         F.first("_h").alias("_h"), F.first("_w").alias("_w"),
         *[F.max_by(nan_to_null(v), "arrived_at").alias(v) for v in ("u10", "v10")])
     nan = F.lit(float("nan")).cast("float")
@@ -70,7 +71,7 @@ def stream_frames_with_watermark(spark: SparkSession, data_dir: str) -> DataFram
     TB.run_available(TB.cell_stream(spark, data_dir), handle, f"{out}/checkpoint")
     rows = in_time(TB.read_table(spark, f"{out}/rows", FIELD_CELLS),
                    TB.read_table(spark, f"{out}/progress", seen_schema))
-    return write_run(packed(rows, t.grid_domains), f"{out}/frames")
+    return write_run(packed(rows, t.grid_domains, t.n_cells), f"{out}/frames")
 
 
 FRAMES_WITH_WATERMARK_SQL = """

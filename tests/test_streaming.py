@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from gridwind.plans import ingest, scoring, training_set
-from gridwind.streaming import jobs, watermarks
+from gridwind.streaming import jobs, tables, watermarks
 
 from .compare import assert_same
 
@@ -19,6 +19,15 @@ def test_stream_ingest_equals_batch_ingest_and_restarts(spark, sf_small):
     assert_same(again, ingest.INGEST_FIELD_CELLS_SQL, sf_small)
 
 
+def test_small_files_share_a_micro_batch(spark, sf_small, tmp_path):
+    cells = spark.read.parquet(f"{sf_small}/field_cells.parquet").limit(600)
+    cells.repartition(6).write.parquet(str(tmp_path / "field_cells.parquet"))
+    sizes = []
+    tables.run_available(tables.cell_stream(spark, str(tmp_path)), lambda df, _: sizes.append(df.count()),
+                         str(tmp_path / "checkpoint"))
+    assert sizes == [600]
+
+
 def test_stream_statistics_equal_batch_statistics(spark, sf_small):
     assert_same(jobs.stream_variable_stats(spark, sf_small), training_set.VARIABLE_STATS_SQL,
                 sf_small)
