@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import grid_col, grid_row, on_grid
 from ..functions.joins import bounded_broadcast
+from ..functions.partitions import spread
 from ..operators import cells as C
 from ..operators import frames as FR
 from ..operators import networks as N
@@ -42,7 +43,7 @@ def file_cells(t: GridTables, files: DataFrame, channels) -> DataFrame:
     rows = rows.where(on_grid(*where, F.col("n_lat"), F.col("n_lon"))).withColumns({
         "y": grid_row(where[0], where[2], where[4]), "x": grid_col(where[1], where[3], where[4])})
     # Partitioned by time step, the cells need no other shuffle to become frames.
-    current = C.latest_versions(rows.repartition("file_id", "valid_time"), variables=channels.inputs,
+    current = C.latest_versions(spread(rows, t.n_cells, "file_id", "valid_time"), variables=channels.inputs,
                                 carry=["member", "domain", "y", "x"])
     points = bounded_broadcast(P.static_points(t).select("domain", "latitude", "longitude", *channels.static),
                                t.n_grid_points)
