@@ -2,16 +2,33 @@
 
 from gridwind.functions.partitions import n_partitions
 from gridwind.operators.cells import clean_cells
-from gridwind.operators.pairing import keyed_cell_rows
+from gridwind.operators.pairing import keyed_cell_rows, usable_pairs
+from gridwind.operators.samples import sample_keys
+from gridwind.operators.scaling import input_stats
 from gridwind.sources.tables import GridTables
 
 
 def test_number_of_partitions():
-    assert [n_partitions(n, 8) for n in (0, 150_000, 5_000_000, 1_000_000_000)] == [1, 2, 8, 1000]
+    assert [n_partitions(n, 8) for n in (0, 150_000, 5_000_000, 1_000_000_000)] == [1, 2, 25, 5000]
 
 
 def test_cells_of_a_large_table_have_many_tasks(spark, sf_small):
     t = GridTables(spark, sf_small)
     t.n_cells = 30_000_000  # as if the table were that large
     for rows in (keyed_cell_rows(t), clean_cells(t)):
-        assert rows.rdd.getNumPartitions() == 30
+        assert rows.rdd.getNumPartitions() == 150
+
+
+def test_operators_share_one_pass_over_the_coordinates(spark, sf_small):
+    t = GridTables(spark, sf_small)
+    usable_pairs(t).collect()
+    t.field_cells = None  # neither pairs nor samples may read the cells again
+    assert usable_pairs(t).count() > 0
+    assert sample_keys(t).count() > 0
+
+
+def test_statistics_are_taken_once(spark, sf_small):
+    t = GridTables(spark, sf_small)
+    first = sorted(map(tuple, input_stats(t).collect()))
+    t.field_cells = None
+    assert sorted(map(tuple, input_stats(t).collect())) == first
