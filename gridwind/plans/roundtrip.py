@@ -11,7 +11,7 @@ from ..operators import cells as C
 from ..operators import scaling as SC
 from ..operators.pairing import static_points
 from ..sources.tables import GridTables
-from .scoring import export_grids
+from .scoring import exported_grids
 
 GRID = ["role", "member", "domain", "year"]
 CELL = [*GRID, "valid_time", "latitude", "longitude"]
@@ -58,7 +58,7 @@ def require_roundtrip(report: DataFrame) -> None:
 def export_grids_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the test grids, read them back and compare inputs and targets with the ingested cells."""
     t = GridTables(spark, data_dir)
-    grids = export_grids(spark, data_dir).where(F.col("role").isin("input", "target"))
+    grids = exported_grids(t).where(F.col("role").isin("input", "target"))
     points = bounded_broadcast(static_points(t).select("domain", "latitude", "longitude", "land_mask"),
                                t.n_grid_points)
     cells = C.clean_cells(t).where("year = 1942").join(points, ["domain", "latitude", "longitude"], "left")
