@@ -37,8 +37,8 @@ def file_cells(t: GridTables, files: DataFrame, channels) -> DataFrame:
     """Current cells of ``files`` (file_id, member, domain) on their grids, with static fields."""
     axes = t.grid_domains.select("domain", "lat_north", "lon_west", "step_deg", "n_lat", "n_lon")
     files = files.select("file_id", "member", "domain").join(F.broadcast(axes), "domain")
-    rows = t.field_cells.select(*C.CELL_KEY, *channels.inputs, "arrived_at").join(
-        bounded_broadcast(files, t.n_files), "file_id")
+    rows = bounded_broadcast(files, t.n_files).join(
+        t.cells_to_shuffle.select(*C.CELL_KEY, *channels.inputs, "arrived_at"), "file_id")
     where = [F.col(c) for c in ("latitude", "longitude", "lat_north", "lon_west", "step_deg")]
     rows = rows.where(on_grid(*where, F.col("n_lat"), F.col("n_lon"))).withColumns({
         "y": grid_row(where[0], where[2], where[4]), "x": grid_col(where[1], where[3], where[4])})

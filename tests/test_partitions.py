@@ -32,3 +32,18 @@ def test_statistics_are_taken_once(spark, sf_small):
     first = sorted(map(tuple, input_stats(t).collect()))
     t.field_cells = None
     assert sorted(map(tuple, input_stats(t).collect())) == first
+
+
+def test_tasks_that_shuffle_cells_read_few_of_them(spark, sf_mid):
+    cost = "spark.sql.files.openCostInBytes"
+    usual = spark.conf.get(cost)
+    spark.conf.set(cost, 1)  # a small file is cut only if it costs nothing to open it again
+    try:
+        t = GridTables(spark, sf_mid)
+        t.n_cells = 30_000_000  # as if the table were that large
+        assert t.cells_to_shuffle.rdd.getNumPartitions() >= 30
+        assert t.field_cells.rdd.getNumPartitions() < 30
+    finally:
+        spark.conf.set(cost, usual)
+    for rows in (keyed_cell_rows(t), clean_cells(t)):
+        assert rows.sparkSession is spark  # not that of the reads
