@@ -1,6 +1,8 @@
 """Network arithmetic against naive loops, tiled against whole-frame scoring,
 and hand-written gradients against finite differences."""
 
+import timeit
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -159,3 +161,20 @@ def test_a_broken_checkpoint_is_refused(spark, sf_small):
     t = GridTables(spark, sf_small)
     with pytest.raises(N.CheckpointError):
         N.load_checkpoint(t, "no_such_model")
+
+
+def test_convolution_is_faster_than_one_pass_per_tap():
+    rng = np.random.default_rng(3)
+    x, w = rng.normal(size=(4, 8, 60, 60)), rng.normal(size=(8, 8, 5, 5))
+
+    def per_tap():
+        xp, out = np.pad(x, ((0, 0), (0, 0), (2, 2), (2, 2))), np.zeros_like(x)
+        for i in range(5):
+            for j in range(5):
+                out += np.einsum("oc,bchw->bohw", w[:, :, i, j], xp[:, :, i:i + 60, j:j + 60], optimize=True)
+        return out
+
+    def seconds(f):
+        return min(timeit.repeat(f, number=1, repeat=7))
+    np.testing.assert_allclose(N.conv2d(x, w, None), per_tap(), atol=1e-12)
+    assert seconds(lambda: N.conv2d(x, w, None)) < 0.8 * seconds(per_tap)
