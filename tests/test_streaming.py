@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from gridwind.plans import ingest, scoring, training_set
+from gridwind.sources.tables import GridTables
 from gridwind.streaming import jobs, tables, watermarks
 
 from .compare import assert_same
@@ -80,3 +81,9 @@ def test_frames_under_watermarks_of_the_tables(spark, sf_small, odd_dir):
     for tables in (sf_small, odd_dir):
         assert_same(watermarks.stream_frames_with_watermark(spark, tables),
                     watermarks.FRAMES_WITH_WATERMARK_SQL, tables)
+
+
+def test_streamed_pairs_are_reduced_without_sorting(spark, sf_small):
+    t = GridTables(spark, sf_small)
+    plan = jobs._batch_pair_cells(t, t.field_cells)._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
