@@ -1,6 +1,7 @@
 """Streaming jobs end where the batch jobs are, and restarts change nothing."""
 
 import shutil
+from pathlib import Path
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
@@ -49,6 +50,34 @@ def test_stream_scores_equal_batch_scores(spark, sf_small):
         assert abs(ra[6] - rb[6]) < 1e-9 and abs(ra[7] - rb[7]) < 1e-9
 
 
+def test_changed_frames_are_scored_once_a_run(spark, sf_small, tmp_path, monkeypatch):
+    """Several micro-batches are scored together, corrections replace predictions, and a run without news adds nothing."""
+    for name in ("grid_domains", "grid_points", "grid_files", "model_specs", "model_params"):
+        shutil.copyfile(f"{sf_small}/{name}.parquet", tmp_path / f"{name}.parquet")
+    cells = spark.read.parquet(f"{sf_small}/field_cells.parquet")
+    table, data = str(tmp_path / "field_cells.parquet"), str(tmp_path)
+    cells.repartition(2).write.parquet(table)
+    # Made-up corrections of one test time, and of nothing in the training year.
+    fixed = cells.where("valid_time = (SELECT max(valid_time) FROM {c} WHERE year(valid_time) = 1942)".format(
+        c=f"parquet.`{sf_small}/field_cells.parquet`")).selectExpr(
+        "* EXCEPT (u10, arrived_at)",
+        "CAST(u10 + 1 AS FLOAT) AS u10", "arrived_at + INTERVAL 900 DAYS AS arrived_at").select(
+        *cells.columns).localCheckpoint()
+    stream = tables.cell_stream
+    monkeypatch.setattr(tables, "cell_stream", lambda *a: stream(*a, bytes_per_trigger=1))
+    out = jobs.job_dir(spark, "stream_score_frames", data)
+    cols = ["member", "domain", "year", "valid_time", "y", "x", "u10_pred", "v10_pred"]
+    for news, runs in ((None, 1), (fixed, 2), (None, 2)):
+        if news is not None:
+            assert news.count() > 0
+            news.coalesce(1).write.mode("append").parquet(table)
+        got = sorted(tuple(r) for r in jobs.stream_score_frames(spark, data).select(*cols).collect())
+        assert len(list(Path(out, "predictions").glob("run=*/_SUCCESS"))) == runs
+    want = sorted(tuple(r) for r in scoring.predict_residual(spark, data).select(*cols).collect())
+    assert [r[:6] for r in got] == [r[:6] for r in want] and got
+    assert all(abs(a[i] - b[i]) < 1e-9 for a, b in zip(got, want) for i in (6, 7))
+
+
 def test_frames_under_watermarks_and_restarts(spark, sf_small, tmp_path):
     """Any split into deliveries gives the frames of the whole table, each once."""
     for name in ("grid_domains", "grid_files"):
